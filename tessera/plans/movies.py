@@ -395,3 +395,15 @@ def run_geometric_mean_by_movie(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_summary(table(spark, data_dir, "ratings"))
+
+
+def run_ratings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
+                       seed: int = 42) -> DataFrame:
+    from tessera.operators.sampling import sample_fraction
+    return sample_fraction(table(spark, data_dir, "ratings"), fraction, seed)
+
+
+def run_ratings_sample_exact(spark: SparkSession, data_dir: str, n: int = 100,
+                             seed: int = 42) -> DataFrame:
+    from tessera.operators.sampling import sample_exact
+    return sample_exact(table(spark, data_dir, "ratings"), n, seed)
