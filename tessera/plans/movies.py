@@ -407,3 +407,72 @@ def run_ratings_sample_exact(spark: SparkSession, data_dir: str, n: int = 100,
                              seed: int = 42) -> DataFrame:
     from tessera.operators.sampling import sample_exact
     return sample_exact(table(spark, data_dir, "ratings"), n, seed)
+
+
+# ------------------------------------------------------------- table load
+
+RATERS_SCHEMA = "user_id bigint, gender string, age int, occupation string, zipcode string"
+MOVIES_SCHEMA = "movie_id bigint, title string, genres string"
+RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
+VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
+
+
+def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table read with a declared schema instead of the files' own."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def checked_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings with ``reason``: NULL when valid, else the first failing check.
+
+    Checks in order: 'rating' (not one of 1..5 whole stars), 'user' (unknown
+    user_id), 'movie' (unknown movie_id).
+    """
+    users = raters.select("user_id", F.lit(True).alias("_user_ok")).dropDuplicates(["user_id"])
+    films = movies.select("movie_id", F.lit(True).alias("_movie_ok")).dropDuplicates(["movie_id"])
+    flagged = (ratings.join(lookup(users), "user_id", "left")
+               .join(lookup(films), "movie_id", "left"))
+    reason = (F.when(~F.coalesce(F.col("rating").isin(VALID_STARS), F.lit(False)), "rating")
+              .when(F.col("_user_ok").isNull(), "user")
+              .when(F.col("_movie_ok").isNull(), "movie"))
+    return flagged.select("user_id", "movie_id", "rating", "ts", reason.alias("reason"))
+
+
+def clean_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
+    """Valid ratings rows with exact repeats removed."""
+    return (checked_ratings(ratings, raters, movies).where(F.col("reason").isNull())
+            .select("user_id", "movie_id", "rating", "ts").distinct())
+
+
+def load_movie_tables(spark: SparkSession, src_dir: str, out_dir: str) -> dict:
+    """Read the three tables with declared schemas, write clean tables and a quarantine.
+
+    Writes ``raters``, ``movies`` and clean ``ratings`` as Parquet under
+    ``out_dir``, rejected ratings rows with their reason to
+    ``ratings_quarantine``, and returns counts of read, clean, repeated and
+    rejected rows.
+    """
+    src = src_dir.rstrip("/")
+    raters = read_declared(spark, f"{src}/raters.parquet", RATERS_SCHEMA)
+    movies = read_declared(spark, f"{src}/movies.parquet", MOVIES_SCHEMA)
+    ratings = read_declared(spark, f"{src}/ratings.parquet", RATINGS_SCHEMA)
+    checked = checked_ratings(ratings, raters, movies)
+    raters.write.mode("errorifexists").parquet(f"{out_dir}/raters")
+    movies.write.mode("errorifexists").parquet(f"{out_dir}/movies")
+    clean = checked.where(F.col("reason").isNull()).drop("reason").distinct()
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
+        f"{out_dir}/ratings_quarantine")
+    counts = checked.agg(F.count(F.lit(1)).alias("read"),
+                         F.count_if(F.col("reason").isNull()).alias("valid"),
+                         F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+    n_clean = spark.read.parquet(f"{out_dir}/ratings").count()
+    return {"read": counts["read"], "clean": n_clean,
+            "repeated": counts["valid"] - n_clean, "rejected": counts["rejected"]}
+
+
+def run_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = data_dir.rstrip("/")
+    return clean_ratings(read_declared(spark, f"{src}/ratings.parquet", RATINGS_SCHEMA),
+                         read_declared(spark, f"{src}/raters.parquet", RATERS_SCHEMA),
+                         read_declared(spark, f"{src}/movies.parquet", MOVIES_SCHEMA))
