@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import os
 
+import numbers
+
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["raters", "movies", "ratings", "postings", "traffic_lines", "score_sheets", "follows",
@@ -19,17 +22,21 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return ("0null",)
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
         return ("2num", round(v, 6))
-    if isinstance(v, (int,)) and not isinstance(v, bool):
+    if isinstance(v, numbers.Integral) and not isinstance(v, bool):
         return ("2num", float(v))
     if hasattr(v, "tolist"):
         v = v.tolist()
@@ -53,11 +60,23 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 def assert_same(spark_df, data_dir: str, sql: str) -> None:
     """Spark result equals the DuckDB result as a multiset of rows (columns by name)."""
-    got = spark_df.toPandas()
-    want = duck(data_dir, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g = rows_of(got, list(got.columns))
-    w = rows_of(want, list(got.columns))
+    cols = spark_df.columns
+    got = [tuple(r) for r in spark_df.collect()]
+    want_cols, want_rows = duck(data_dir, sql)
+    assert cols == want_cols, (cols, want_cols)
+    g = sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
+    w = sorted((tuple(_norm(x) for x in r) for r in want_rows), key=repr)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         assert a == b, (a, b)
+
+
+def _is_missing(x) -> bool:
+    if x is None or x is pd.NaT or x is pd.NA:
+        return True
+    if isinstance(x, (list, tuple, np.ndarray)):
+        return False
+    try:
+        return bool(pd.isna(x)) and not isinstance(x, float)
+    except (TypeError, ValueError):
+        return False
