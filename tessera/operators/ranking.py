@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_within
+from tessera.session import ensure_checkpoint_dir
 
 ColumnLike = Column | str
 
@@ -61,7 +62,7 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnLike],
     """
     order = _cols(order)
     spark = df.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     sorted_df = (df.orderBy(*order)
                  .withColumn("_gid", F.monotonically_increasing_id())
                  .checkpoint(eager=True))
@@ -93,7 +94,7 @@ def group_row_number(df: DataFrame, group: Sequence[ColumnLike], order: Sequence
     group = _cols(group)
     order = _cols(order)
     spark = df.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     gnames = [g if isinstance(g, str) else None for g in group]
     if None in gnames:
         raise ValueError("group columns must be given by name")
@@ -128,10 +129,3 @@ def group_row_number(df: DataFrame, group: Sequence[ColumnLike], order: Sequence
            .drop("_gid", "_part", "_local", "_offset", "_pos", "_s_part", "_first",
                  *[f"_g_{g}" for g in gnames]))
     return out
-
-
-def _ensure_checkpoint_dir(spark) -> None:
-    from tessera.session import checkpoint_root
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")

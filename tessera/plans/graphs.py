@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_items
 from tessera.operators.joins import join_pairs
-from tessera.session import checkpoint_root
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import table
 
 # ------------------------------------------------------------ follow graph
@@ -79,10 +79,18 @@ def fold_round(nodes: DataFrame) -> DataFrame:
 
 
 def category_paths(tree: DataFrame, rounds: int = 2) -> DataFrame:
-    """Apply :func:`fold_round` ``rounds`` times to ``(id, parent_id, name)`` rows."""
+    """Apply :func:`fold_round` ``rounds`` times to ``(id, parent_id, name)`` rows.
+
+    Each round reads the previous result three times, so beyond two rounds the
+    lineage is cut with a checkpoint after every round to keep plans small.
+    """
     nodes = _nodes(tree)
+    if rounds > 2:
+        ensure_checkpoint_dir(tree.sparkSession)
     for _ in range(rounds):
         nodes = fold_round(nodes)
+        if rounds > 2:
+            nodes = nodes.checkpoint(eager=True)
     return nodes
 
 
@@ -102,9 +110,7 @@ def category_full_paths(tree: DataFrame) -> DataFrame:
     max_rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     state = nodes.select("id", F.col("parent_id").alias("anc"), "path",
                          F.col("parent_id").alias("parent_id"))
-    ckpt = checkpoint_root(spark) + "/category-full-paths"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(ckpt)
+    ensure_checkpoint_dir(spark)
     for _ in range(max_rounds):
         up = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_aanc"),
                           F.col("path").alias("_apath"))
