@@ -1,9 +1,10 @@
 """Access-log and traffic-log analyses, with visitor addresses located in ``ip_ranges``.
 
-Locating addresses is a range join (``lo <= ip <= hi``). Visits are first
-reduced to distinct address numbers (with their visit counts or byte sums),
-so the range join and the choice among overlapping ranges (the greatest
-``lo`` wins) run once per distinct address, not once per visit.
+Locating addresses is a range join (``lo <= ip <= hi``). The overlapping
+ranges are first turned into disjoint segments carrying the province of the
+containing range with the greatest ``lo`` (a small job on the lookup table),
+so each address matches at most one segment. Visits are reduced to distinct
+address numbers (with their visit counts or byte sums) before that join.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.addresses import ip_number, pad_ip, url_course, url_teacher
 from tessera.functions.text import split_tokens
-from tessera.operators.joins import join_range, resolve_point_labels
+from tessera.operators.joins import disjoint_segments, join_range
 from tessera.operators.ranking import global_row_number, top_n_per_group
 from tessera.sources.tables import table
 
@@ -21,12 +22,6 @@ from tessera.sources.tables import table
 UNKNOWN_PROVINCE = "未知"
 
 
-def provinces_of(points: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``ip_number, province`` for each distinct address number in ``points``."""
-    distinct = points.select("ip_number").distinct()
-    return resolve_point_labels(distinct, "ip_number", ranges, "province", UNKNOWN_PROVINCE)
-
-
 def visits_by_province(access: DataFrame, ranges: DataFrame) -> DataFrame:
     """Visits per province; unknown or unmatched addresses count under '未知'."""
     per_ip = (access.select(ip_number("ip").alias("ip_number"))
@@ -36,10 +31,10 @@ def visits_by_province(access: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _attach_province(per_ip: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add ``province`` to rows keyed by ``ip_number`` (NULL numbers are unknown)."""
-    provinces = provinces_of(per_ip.where(F.col("ip_number").isNotNull()), ranges)
-    return (per_ip.join(provinces, "ip_number", "left")
-            .withColumn("province", F.coalesce("province", F.lit(UNKNOWN_PROVINCE))))
+    """Add ``province`` to rows carrying ``ip_number``; no match or NULL gives '未知'."""
+    segments = disjoint_segments(ranges.select("lo", "hi", "province"), "province")
+    located = join_range(per_ip, "ip_number", segments, how="left").drop("lo", "hi")
+    return located.withColumn("province", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)))
 
 
 def ip_range_matches(access: DataFrame, ranges: DataFrame) -> DataFrame:

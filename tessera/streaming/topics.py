@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.addresses import ip_number
 from tessera.functions.text import split_tokens
-from tessera.operators.joins import join_range, resolve_point_labels
+from tessera.operators.joins import disjoint_segments, join_range
 from tessera.session import work_dir
 from tessera.sources.tables import table
 
@@ -91,23 +91,6 @@ def decode_access(records: DataFrame) -> DataFrame:
         F.try_element_at(parts, F.lit(3)).alias("url"))
 
 
-def range_segments(ranges: DataFrame, label: str = "province") -> DataFrame:
-    """Disjoint segments ``lo, hi, label`` equivalent to overlapping ranges.
-
-    Every boundary (each ``lo`` and ``hi + 1``) starts a segment that ends
-    before the next boundary; a segment takes the label of the containing
-    range with the greatest ``lo``. A point then falls in at most one segment,
-    so a stream can be labelled with a stateless stream-static join.
-    """
-    starts = (ranges.select(F.col("lo").alias("b"))
-              .unionByName(ranges.select((F.col("hi") + 1).alias("b"))).distinct())
-    ends = starts.withColumn("e", F.lead("b").over(Window.orderBy("b")) - 1)
-    labelled = resolve_point_labels(ends.select(F.col("b").alias("pt"), "e"), "pt",
-                                    ranges, label, None)
-    return (labelled.where(F.col(label).isNotNull() & F.col("e").isNotNull())
-            .select(F.col("pt").alias("lo"), F.col("e").alias("hi"), label))
-
-
 # ------------------------------------------------------------------- runs
 
 
@@ -196,7 +179,7 @@ def province_visit_counts(records: DataFrame, ranges: DataFrame, out_path: str,
     """Running visits per province of the record's address, in checkpointed state."""
     visits = decode_access(unique_records(records).where(F.col("topic") == topic))
     points = visits.select(ip_number("ip").alias("ip_number"))
-    located = join_range(points, "ip_number", range_segments(ranges), how="left")
+    located = join_range(points, "ip_number", disjoint_segments(ranges, "province"), how="left")
     counts = (located.select(F.coalesce("province", F.lit(UNKNOWN_PROVINCE)).alias("province"))
               .groupBy("province").agg(F.count(F.lit(1)).alias("n")))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
