@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points, split_lines, split_tokens, strip_ws
-from tessera.sources.tables import table
+from tessera.sources.tables import spread, table
 
 
 def lines_of(docs: DataFrame, col: str = "text") -> DataFrame:
@@ -62,16 +62,16 @@ def write_shards(df: DataFrame, shard_col: str, sort_col: str, path: str) -> Non
 
 
 def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count(table(spark, data_dir, "documents"))
+    return word_count(spread(table(spark, data_dir, "documents").select("text")))
 
 
 def run_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return char_count(table(spark, data_dir, "documents"))
+    return char_count(spread(table(spark, data_dir, "documents").select("text")))
 
 
 def run_char_count_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return char_count_sharded(table(spark, data_dir, "documents"))
+    return char_count_sharded(spread(table(spark, data_dir, "documents").select("text")))
 
 
 def run_word_count_routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count_routed(table(spark, data_dir, "documents"))
+    return word_count_routed(spread(table(spark, data_dir, "documents").select("text")))
