@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 
 # Unicode's White_Space characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A byte-level vocabulary never merges across these units: a word with the space before it, or white space.
-UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# A byte-level vocabulary never merges across these units: letters and digits with the space before
+# them, other runs without white space, and white space.
+UNITS = re.compile(rf" ?[^\W_]+(?![\w'])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 CACHED_UNITS = 1_000_000
 
 
@@ -32,7 +34,7 @@ class Encoder:
         self.cache: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

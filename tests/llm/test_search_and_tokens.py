@@ -43,6 +43,15 @@ def test_units_encode_like_whole_texts(vocabulary, odd_docs):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [ids[:-1] for _, ids in expected_ids(vocabulary, rows, 0)]
 
 
+def test_units_encode_like_whole_texts_for_any_mix_of_characters(vocabulary):
+    rng = np.random.default_rng(9)
+    characters = list("ab1'\u00b2_ .,!\n\t\u00a0\u00e9\u65e5\u3000\u2019 s\u0663-\u0301")
+    texts = ["".join(rng.choice(characters, int(rng.integers(30)))) for _ in range(5000)] + ["it's they've 'sx x's! !'s"]
+    words = Encoder(vocabulary)
+    whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(g, "<u4").tolist() for g in words.encode(texts)] == [e.ids for e in whole]
+
+
 def test_code_lengths_are_limited_and_optimal():
     fibonacci = np.array([1, 1, 2, 3, 5, 8, 13, 21])
     assert sorted(token_archive.code_lengths(fibonacci, 20)) == [1, 2, 3, 4, 5, 6, 7, 7]
