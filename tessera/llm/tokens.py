@@ -16,6 +16,16 @@ UNITS = re.compile(rf" ?[^\W_]+(?![\w'])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|
 CACHED_UNITS = 1_000_000
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return dict(zip(printable, printable)) | {b: 256 + i for i, b in enumerate(others)}
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
 class Encoder:
     """Encodes texts with a vocabulary file of the ``tokenizers`` library, special strings as plain text.
 
@@ -37,6 +47,11 @@ class Encoder:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of letters with at most a space before them, which are one unit to the vocabulary's model."""
+        written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         texts = [t or "" for t in texts]
@@ -45,8 +60,11 @@ class Encoder:
         units = [UNITS.findall(t) for t in texts]
         if len(self.cache) > CACHED_UNITS:
             self.cache.clear()
-        new = list(set().union(*units) - self.cache.keys())
-        self.cache.update(zip(new, self._ids(new)))
+        new = set().union(*units) - self.cache.keys()
+        words = {u for u in new if u.removeprefix(" ").isalpha()}
+        others = list(new - words)
+        self.cache.update((w, self._word_ids(w)) for w in words)
+        self.cache.update(zip(others, self._ids(others)))
         return [b"".join(map(self.cache.__getitem__, u)) for u in units]
 
     def ends_sentence(self) -> np.ndarray:
