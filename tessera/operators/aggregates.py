@@ -51,17 +51,6 @@ def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None
     spark.udf.register(name, udf)
 
 
-def share_of_total(df: DataFrame, keys: list[str], count_col: str = "n",
-                   share_col: str = "share") -> DataFrame:
-    """Row count per key and its fraction of all rows.
-
-    The grand total is a one-row aggregate attached by a broadcast join, so no
-    window over the whole table is needed.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    return with_grand_total(counts, count_col, share_col)
-
-
 def with_grand_total(counts: DataFrame, count_col: str, share_col: str) -> DataFrame:
     """Add ``count / sum(count)`` using a one-row total joined by broadcast."""
     total = counts.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))

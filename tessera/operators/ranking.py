@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_within
 from tessera.session import ensure_checkpoint_dir
 
 ColumnLike = Column | str
@@ -76,7 +75,7 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnLike],
         .alias("_offset"))
     offsets = offsets.fillna(0, subset=["_offset"])
     numbered = (sorted_df.withColumn("_part", part)
-                .join(broadcast_within(offsets, 1_000_000), "_part")
+                .join(F.broadcast(offsets), "_part")
                 .withColumn(out_col, F.col("_offset") + local + 1)
                 .drop("_gid", "_part", "_offset"))
     return numbered
@@ -104,13 +103,14 @@ def group_row_number(df: DataFrame, group: Sequence[ColumnLike], order: Sequence
     part = F.shiftright(F.col("_gid"), 33)
     local = F.col("_gid").bitwiseAND(F.lit((1 << 33) - 1))
     with_part = sorted_df.withColumn("_part", part).withColumn("_local", local)
+    # One row per partition: a size bound that does not grow with the data.
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(F.sum("_n").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_offset"))
-    positioned = (with_part.join(broadcast_within(offsets, 1_000_000), "_part")
+    positioned = (with_part.join(F.broadcast(offsets), "_part")
                   .withColumn("_pos", F.col("_offset") + F.col("_local")))
     # First position of each group inside each partition, then per group.
     firsts = positioned.groupBy("_part", *gnames).agg(F.min("_pos").alias("_first_here"))

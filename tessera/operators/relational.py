@@ -1,114 +1,8 @@
-"""Small relational building blocks: projections, per-batch maps, keyed aggregates, sets."""
+"""Set operations that Spark has under no single name."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
-
-from tessera.functions.text import split_tokens
-
-
-def project(df: DataFrame, **exprs: Column | str) -> DataFrame:
-    """Pick, rename and compute columns: ``project(df, total=F.col('a') + 1)``."""
-    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(name)
-                       for name, e in exprs.items()])
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows passing a predicate (pushed into the scan when it is a plain column test)."""
-    return df.where(predicate)
-
-
-def explode_tokens(df: DataFrame, col: str, sep: str = " ", out: str = "token") -> DataFrame:
-    """One row per token of ``col`` split on each single ``sep`` character (Java rules)."""
-    return df.withColumn(out, F.explode(split_tokens(col, sep)))
-
-
-def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-                ) -> DataFrame:
-    """Apply ``fn`` to Arrow batches of each partition as pandas frames."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield fn(pdf)
-    return df.mapInPandas(run, schema)
-
-
-def map_batches_indexed(df: DataFrame, fn: Callable[[int, pd.DataFrame], pd.DataFrame],
-                        schema: str) -> DataFrame:
-    """As :func:`map_batches`; ``fn`` also receives the 0-based partition number."""
-    tagged = df.withColumn("_partition", F.spark_partition_id())
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pid = int(pdf["_partition"].iloc[0])
-            yield fn(pid, pdf.drop(columns=["_partition"]))
-    return tagged.mapInPandas(run, schema)
-
-
-def apply_parameter(df: DataFrame, col: str, value) -> DataFrame:
-    """Add one shared value to every row."""
-    return df.withColumn(col, F.lit(value))
-
-
-def sum_by_key(df: DataFrame, keys: Sequence[str], col: str, out: str = "total") -> DataFrame:
-    """Sum per key; Spark adds the partial (map-side) phase itself."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(out))
-
-
-def avg_by_key(df: DataFrame, keys: Sequence[str], col: str, out: str = "avg") -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(col).alias(out))
-
-
-def collect_by_key(df: DataFrame, keys: Sequence[str], col: str, out: str = "values"
-                   ) -> DataFrame:
-    """All values of each key, duplicates kept, sorted."""
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(out))
-
-
-def count_distinct_by_key(df: DataFrame, keys: Sequence[str], col: str, out: str = "n"
-                          ) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(out))
-
-
-def concat_by_key(df: DataFrame, keys: Sequence[str], col: str, sep: str = ",",
-                  out: str = "joined") -> DataFrame:
-    """Values of each key sorted and joined by ``sep``."""
-    return df.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_list(col)), sep).alias(out))
-
-
-def agg_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-               predicate: Column) -> DataFrame:
-    """Grouped aggregates, keeping groups that satisfy ``predicate``."""
-    return df.groupBy(*keys).agg(*aggs).where(predicate)
-
-
-def agg_global(df: DataFrame, col: str) -> DataFrame:
-    """One row: ``total, n, mean`` of a column's non-NULL values."""
-    return df.agg(F.sum(col).alias("total"), F.count(col).alias("n"), F.avg(col).alias("mean"))
-
-
-def observed_sum(df: DataFrame, col: str, name: str = "observed") -> tuple[DataFrame, Observation]:
-    """Attach a sum of ``col`` gathered as a side result of whatever action runs ``df``."""
-    obs = Observation(name)
-    return df.observe(obs, F.sum(col).alias("sum")), obs
-
-
-# -------------------------------------------------------------------- sets
-
-
-def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Both inputs, duplicates kept, columns matched by name."""
-    return left.unionByName(right)
-
-
-def intersect(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows present in both."""
-    return left.intersect(right)
+from pyspark.sql import DataFrame
 
 
 def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -119,7 +13,3 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     cond = [left[c].eqNullSafe(right[c]) for c in left.columns]
     return left.join(right, cond, "left_anti")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()

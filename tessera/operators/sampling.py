@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_within, join_range
+from tessera.operators.joins import join_range
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -15,41 +15,33 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, broadcast_max_rows: int = 5_000_000
-                 ) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement (none if ``df`` is empty).
 
-    Rows are numbered inside their partitions (partition id and position),
-    only the per-partition row counts travel to the driver (one small row per
-    partition), and ``n`` uniform positions in [0, N) are drawn as a
-    distributed range. Positions map to (partition, position) with a range
-    join against the partition offsets, and the chosen rows are picked with
-    a join on the row number, repeated as often as they were drawn. The input
-    must come from a deterministic source (such as a file scan) so that both
-    passes see the same partitioning.
+    Rows are numbered inside their partitions (partition id and position), and
+    ``n`` uniform positions in [0, N) are drawn as a distributed range.
+    Positions map to (partition, position) with a range join against the
+    partition offsets, and the chosen rows are picked with a join on the row
+    number, repeated as often as they were drawn. The input must come from a
+    deterministic source (such as a file scan) so that both passes see the
+    same partitioning.
     """
-    spark = df.sparkSession
     numbered = df.withColumn("_rid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_rid"), 33)
-    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_part", "_cnt",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_start")).collect()
-    total = sum(r["_cnt"] for r in offsets)
+    counts = (numbered.groupBy(F.shiftright("_rid", 33).alias("_part"))
+              .agg(F.count(F.lit(1)).alias("_cnt")))
+    total, parts = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)), F.count(F.lit(1))).first()
     if total == 0 or n <= 0:
         return df.limit(0)
-    ranges = spark.createDataFrame(
-        [(r["_part"], r["_start"], r["_start"] + r["_cnt"] - 1) for r in offsets],
-        "_part long, lo long, hi long")
-    slices = max(1, min(1024, n // 100_000 + 1))
-    draws = spark.range(0, n, 1, slices).select(
+    # One row per partition.
+    end = F.sum("_cnt").over(Window.orderBy("_part"))
+    ranges = counts.select("_part", (end - F.col("_cnt")).alias("lo"), (end - 1).alias("hi"))
+    draws = df.sparkSession.range(0, n, 1, n // 100_000 + 1).select(
         F.floor(F.rand(seed) * F.lit(total)).cast("bigint").alias("_pos"))
-    bits = max(0, int(math.log2(max(1, total // max(1, len(offsets))))))
-    located = join_range(draws, "_pos", ranges, how="inner", bucket_bits=bits)
+    located = join_range(draws, "_pos", ranges, how="inner",
+                         bucket_bits=int(math.log2(max(1, total // parts))))
     picks = (located.select(((F.col("_part") * F.lit(1 << 33)) + (F.col("_pos") - F.col("lo")))
                             .alias("_rid"))
              .groupBy("_rid").agg(F.count(F.lit(1)).alias("_times")))
-    chosen = numbered.join(broadcast_within(picks, broadcast_max_rows), "_rid")
-    return (chosen.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))))
+    return (numbered.join(picks, "_rid")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))))
             .drop("_rid", "_times", "_copy"))

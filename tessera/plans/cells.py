@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points, strip_ws
 from tessera.operators.ranking import top_n_per_group
+from tessera.session import work_dir
 from tessera.sources.tables import table
 
 CELL = ["row_key", "family", "qualifier"]
@@ -41,12 +42,14 @@ OUT = ["row_key", "family", "qualifier", "version", "value"]
 
 def remaining_puts(log: DataFrame) -> DataFrame:
     """Every put version that survives the deletes: ``row_key, family, qualifier, version, value``."""
-    rows = log.select(*CELL, "version", "kind", "value").distinct()
-    puts = (rows.where(F.col("kind") == "Put").groupBy(*CELL, "version")
-            .agg(F.max("value").alias("value")).withColumn("_step", F.lit(1)))
-    deletes = (rows.where(F.col("kind") == "Delete").select(*CELL, "version").distinct()
-               .withColumn("value", F.lit(None).cast("string")).withColumn("_step", F.lit(-1)))
-    events = puts.unionByName(deletes)
+    # Rows of one key meet once; every later step groups by the key or by more and stays in place.
+    put, delete = F.col("kind") == "Put", F.col("kind") == "Delete"
+    versions = (log.where(put | delete).select(*CELL, "version", "kind", "value").repartition("row_key")
+                .groupBy(*CELL, "version").agg(
+                    F.max(F.when(put, F.col("value"))).alias("value"),
+                    F.filter(F.array(F.max(F.when(delete, -1)), F.max(F.when(put, 1))),
+                             lambda x: x.isNotNull()).alias("_steps")))
+    events = versions.select(*CELL, "version", "value", F.explode("_steps").alias("_step"))
     # Deletes sort before puts of the same version: they only remove older puts.
     order = Window.partitionBy(*CELL).orderBy("version", "_step")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,15 +134,15 @@ def filter_rows(cells: DataFrame, filters: Sequence[tuple[str, str, object]],
 
     A row passes one filter when it has that column and the value satisfies
     it, or when it lacks the column and ``keep_missing`` is true. ``mode``
-    'all' needs every filter, 'any' at least one. One aggregate per row key
-    computes all flags; the passing keys then select the rows' cells.
+    'all' needs every filter, 'any' at least one. The flags are window
+    aggregates over the row's cells, so the cells are resolved once.
     """
-    flags = []
+    row = Window.partitionBy("row_key")
+    flags = {}
     for i, (col, op, value) in enumerate(filters):
         in_col = _column_is(col)
-        flags.append(F.bool_or(in_col).alias(f"_has{i}"))
-        flags.append(F.bool_or(in_col & _satisfies(op, value)).alias(f"_ok{i}"))
-    per_row = cells.groupBy("row_key").agg(*flags)
+        flags[f"_has{i}"] = F.bool_or(in_col).over(row)
+        flags[f"_ok{i}"] = F.bool_or(in_col & _satisfies(op, value)).over(row)
     passes = []
     for i in range(len(filters)):
         missing = ~F.col(f"_has{i}")
@@ -147,8 +150,7 @@ def filter_rows(cells: DataFrame, filters: Sequence[tuple[str, str, object]],
     combined = passes[0]
     for p in passes[1:]:
         combined = (combined & p) if mode == "all" else (combined | p)
-    keys = per_row.where(combined).select("row_key")
-    return cells.join(keys, "row_key", "left_semi").select(*OUT)
+    return cells.withColumns(flags).where(combined).select(*OUT)
 
 
 def value_filter(cells: DataFrame, column: str = "info:age", op: str = ">", value=18,
@@ -241,8 +243,15 @@ def run_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current(spark, data_dir)
 
 
+def _written(cells: DataFrame, name: str) -> DataFrame:
+    """Write cells as a sorted table in a new folder and return them as written."""
+    path = work_dir(cells.sparkSession, name)
+    write_sorted(cells, path)
+    return cells.sparkSession.read.schema(cells.schema).parquet(path)
+
+
 def run_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert(table(spark, data_dir, "cells"))
+    return _written(upsert(table(spark, data_dir, "cells")), "cells-store")
 
 
 def run_keep_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,5 +297,6 @@ def run_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bulk_load(table(spark, data_dir, "raters"), "user_id",
-                     ["gender", "age", "occupation", "zipcode"], "info", 0)
+    cells = bulk_load(table(spark, data_dir, "raters"), "user_id",
+                      ["gender", "age", "occupation", "zipcode"], "info", 0)
+    return _written(cells, "cells-bulk-load")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,59 +79,57 @@ def fold_round(nodes: DataFrame) -> DataFrame:
 def category_paths(tree: DataFrame, rounds: int = 2) -> DataFrame:
     """Apply :func:`fold_round` ``rounds`` times to ``(id, parent_id, name)`` rows.
 
-    Each round reads the previous result three times, so beyond two rounds the
-    lineage is cut with a checkpoint after every round to keep plans small.
+    Each round reads the previous result three times, so the lineage is cut
+    with a checkpoint after every round to keep plans small.
     """
+    ensure_checkpoint_dir(tree.sparkSession)
     nodes = _nodes(tree)
-    if rounds > 2:
-        ensure_checkpoint_dir(tree.sparkSession)
     for _ in range(rounds):
-        nodes = fold_round(nodes)
-        if rounds > 2:
-            nodes = nodes.checkpoint(eager=True)
+        nodes = fold_round(nodes).checkpoint(eager=True)
     return nodes
 
 
+def _climb(nodes: DataFrame, separator: str) -> DataFrame:
+    """``id, path`` of every node whose parents lead to a root, its ancestors' paths before its own.
+
+    Each open node knows an ancestor and the path below it. A round closes the
+    nodes whose ancestor is closed and moves the others on to their ancestor's
+    ancestor, so the distance doubles. Round k closes all depths up to 2^k:
+    a round that closes none is the last. Nodes whose ancestor does not exist
+    drop out.
+    """
+    closed = nodes.where(F.col("parent_id") == 0).select("id", "path")
+    waiting = nodes.where(F.col("parent_id") != 0).select("id", F.col("parent_id").alias("anc"), "path")
+    while True:
+        ends = closed.select(F.col("id").alias("anc"), F.col("path").alias("_above"))
+        joined = F.concat("_above", F.lit(separator), "path").alias("path")
+        new = waiting.join(ends, "anc").select("id", joined).checkpoint(eager=True)
+        if new.isEmpty():
+            return closed
+        up = waiting.select(F.col("id").alias("anc"), F.col("anc").alias("_next"),
+                            F.col("path").alias("_above"))
+        waiting = (waiting.join(ends, "anc", "left_anti").join(up, "anc")
+                   .select("id", F.col("_next").alias("anc"), joined).checkpoint(eager=True))
+        closed = closed.unionByName(new)
+
+
 def category_full_paths(tree: DataFrame) -> DataFrame:
     """The fold repeated until nothing changes, computed by pointer jumping.
 
-    Each node carries the furthest ancestor reached so far and the names
-    between; every round joins a node with that ancestor's state, doubling
-    the distance covered, so a tree of depth d needs about log2(d) rounds
-    rather than d. A node whose chain ends at a root is reachable: it keeps
-    its full path if it has no children and disappears otherwise. Orphans,
-    nodes on parent cycles and their descendants stay as they are.
+    A tree of depth d needs about log2(d) rounds rather than d. A node whose
+    parents lead to a root keeps its full path if it has no children and
+    disappears otherwise. Orphans, nodes on parent cycles and their descendants
+    stay as they are; they are told apart by ids alone first, so that no path
+    grows around a cycle.
     """
-    spark = tree.sparkSession
+    ensure_checkpoint_dir(tree.sparkSession)
     nodes = _nodes(tree)
-    n = nodes.count()
-    max_rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    state = nodes.select("id", F.col("parent_id").alias("anc"), "path",
-                         F.col("parent_id").alias("parent_id"))
-    ensure_checkpoint_dir(spark)
-    for _ in range(max_rounds):
-        up = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_aanc"),
-                          F.col("path").alias("_apath"))
-        joined = state.join(up, (state["anc"] == up["_aid"]) & (state["anc"] != 0), "left")
-        moving = F.col("_aid").isNotNull()
-        state = joined.select(
-            "id",
-            F.when(moving, F.col("_aanc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(moving, F.concat_ws("-", "_apath", "path")).otherwise(F.col("path"))
-            .alias("path"),
-            "parent_id").checkpoint(eager=True)
-        # Still moving: ancestor not yet a root and present in the table.
-        pending = state.where(F.col("anc") != 0).join(
-            nodes.select(F.col("id").alias("anc")), "anc", "left_semi")
-        if pending.limit(1).count() == 0:
-            break
-    reached = state.where(F.col("anc") == 0)
+    reached = _climb(nodes.withColumn("path", F.lit("")), "").select("id").checkpoint(eager=True)
+    paths = _climb(nodes.join(reached, "id", "left_semi"), "-")
     has_child = nodes.select(F.col("parent_id").alias("id")).distinct()
-    leaves = (reached.join(has_child, "id", "left_anti")
+    leaves = (paths.join(has_child, "id", "left_anti")
               .select("id", F.lit(0).cast("bigint").alias("parent_id"), "path"))
-    unreachable = (nodes.join(reached.select("id"), "id", "left_anti")
-                   .select("id", "parent_id", "path"))
-    return leaves.unionByName(unreachable)
+    return leaves.unionByName(nodes.join(reached, "id", "left_anti").select("id", "parent_id", "path"))
 
 
 # ------------------------------------------------------ jobs over a folder

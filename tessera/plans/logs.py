@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tessera.functions.addresses import ip_number, pad_ip, url_course, url_teacher
 from tessera.functions.text import split_tokens
 from tessera.operators.joins import disjoint_segments, join_range
-from tessera.operators.ranking import global_row_number, top_n_per_group
+from tessera.operators.ranking import global_row_number, group_row_number, top_n_per_group
+from tessera.session import work_dir
 from tessera.sources.tables import table
 
 # Province reported for visits whose address is missing, malformed or in no range.
@@ -66,8 +67,8 @@ def top_teachers(access: DataFrame, n: int = 1) -> DataFrame:
 def teacher_visit_ranks(access: DataFrame) -> DataFrame:
     """Each (course, teacher) with visits, its rank in the course and its rank over all pairs."""
     counts = teacher_visits(access)
-    in_course = top_n_per_group(counts, ["course"], [F.col("visits").desc(), F.col("teacher")],
-                                n=2**31 - 1, rank_col="group_rank")
+    in_course = group_row_number(counts, ["course"], [F.col("visits").desc(), F.col("teacher")],
+                                 "group_rank")
     ranked = global_row_number(in_course, [F.col("visits").desc(), F.col("course"),
                                            F.col("teacher")], "global_rank")
     return ranked.select("course", "teacher", "visits", F.col("group_rank").cast("int"),
@@ -120,10 +121,12 @@ def traffic_totals(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     parsed = parse_traffic(lines)
     if strict:
-        parsed = parsed.withColumn("_check", F.when(
-            F.col("rejected"), F.raise_error(F.concat(F.lit("bad traffic line: "), F.col("line")))))
-        parsed = parsed.where(F.col("_check").isNull() | ~F.col("rejected"))
-    ok = parsed.where(~F.col("rejected"))
+        # Part of the summed value, so that no plan can leave the check out.
+        fail = F.raise_error(F.concat(F.lit("bad traffic line: "), F.coalesce("line", F.lit("NULL"))))
+        ok = parsed.withColumn("upload", F.when(F.col("rejected"), fail.cast("bigint"))
+                               .otherwise(F.col("upload")))
+    else:
+        ok = parsed.where(~F.col("rejected"))
     return (ok.groupBy("phone").agg(F.sum("upload").alias("upload"),
                                     F.sum("download").alias("download"))
             .withColumn("total", F.col("upload") + F.col("download")))
@@ -144,6 +147,14 @@ def write_traffic_totals(lines: DataFrame, out_path: str, quarantine_path: str,
      .write.mode("errorifexists").text(quarantine_path))
 
 
+def read_traffic_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The rows written by :func:`write_traffic_totals`."""
+    fields = F.split("value", "\t", -1)
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(fields[0].alias("phone"), *[fields[i].cast("bigint").alias(name) for i, name in
+                                                enumerate(["upload", "download", "total"], 1)]))
+
+
 def traffic_line_profile(lines: DataFrame) -> DataFrame:
     """One row: number of lines and total fields under Java split rules."""
     return lines.agg(F.count(F.lit(1)).alias("lines"),
@@ -193,8 +204,11 @@ def run_province_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
                                 table(spark, data_dir, "ip_ranges"))
 
 
-def run_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic_totals(table(spark, data_dir, "traffic_lines"))
+def run_traffic_totals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Write the totals and the rejected lines to new folders and return the totals as written."""
+    out = work_dir(spark, "traffic-totals")
+    write_traffic_totals(table(spark, data_dir, "traffic_lines"), f"{out}/totals", f"{out}/quarantine", strict)
+    return read_traffic_totals(spark, f"{out}/totals")
 
 
 def run_traffic_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:

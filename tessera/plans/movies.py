@@ -9,9 +9,9 @@ Conventions shared by every job here:
 * aggregation happens before joining titles wherever the result allows, so
   the joins see one row per movie instead of one row per rating.
 
-Dimension tables (raters, movies) join through :func:`lookup`, which
-broadcasts them only behind a row-count check; beyond it Spark shuffles and
-adaptive execution splits skewed keys such as the one very active rater.
+Dimension tables (raters, movies) join without hints: Spark broadcasts them
+within its own size limit, and otherwise shuffles and splits skewed keys such as
+the one very active rater.
 """
 
 from __future__ import annotations
@@ -22,19 +22,10 @@ from pyspark.sql import functions as F
 from tessera.functions.catalog import genre_list, title_year
 from tessera.functions.text import strip_ws
 from tessera.operators.aggregates import geometric_mean, register_geometric_mean
-from tessera.operators.joins import broadcast_within
 from tessera.operators.ranking import top_k, top_n_per_group
+from tessera.session import work_dir
 from tessera.sources.tables import table
 
-# Largest dimension table (rows) that is broadcast to the rating scan.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
-
-def lookup(df: DataFrame) -> DataFrame:
-    """A dimension table, broadcast when it is within the size bound."""
-    return broadcast_within(df, LOOKUP_BROADCAST_ROWS)
-
-
 def rated(ratings: DataFrame) -> DataFrame:
     """Ratings rows that carry a rating."""
     return ratings.where(F.col("rating").isNotNull())
@@ -76,9 +67,9 @@ def most_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
 def best_by_gender(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
                    k: int = 100) -> DataFrame:
     """Per gender, the k movies with the highest mean rating (no minimum support)."""
-    joined = rated(ratings).join(lookup(raters_by_gender(raters)), "user_id")
+    joined = rated(ratings).join(raters_by_gender(raters), "user_id")
     means = joined.groupBy("gender", "movie_id").agg(F.avg("rating").alias("avg_rating"))
-    known = means.join(lookup(movies.select("movie_id", "title")), "movie_id")
+    known = means.join(movies.select("movie_id", "title"), "movie_id")
     ranked = top_n_per_group(known, ["gender"],
                              [F.col("avg_rating").desc(), F.col("movie_id")], k)
     return ranked.select("gender", "movie_id", "title", "avg_rating",
@@ -88,9 +79,9 @@ def best_by_gender(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
 def most_rated_by_gender(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
                          k: int = 10) -> DataFrame:
     """Per gender, the k movies rated most often by raters of that gender."""
-    joined = rated(ratings).join(lookup(raters_by_gender(raters)), "user_id")
+    joined = rated(ratings).join(raters_by_gender(raters), "user_id")
     counts = joined.groupBy("gender", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    known = counts.join(lookup(movies.select("movie_id", "title")), "movie_id")
+    known = counts.join(movies.select("movie_id", "title"), "movie_id")
     ranked = top_n_per_group(known, ["gender"], [F.col("n").desc(), F.col("movie_id")], k)
     return ranked.select("gender", "movie_id", "title", "n", F.col("rank").cast("int"))
 
@@ -98,7 +89,7 @@ def most_rated_by_gender(ratings: DataFrame, raters: DataFrame, movies: DataFram
 def best_with_support(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
                       gender: str = "M", min_sum: float = 50, k: int = 10) -> DataFrame:
     """Highest mean among one gender's ratings, for movies whose rating **sum** reaches ``min_sum``."""
-    joined = rated(ratings).join(lookup(raters_by_gender(raters, (gender,))), "user_id")
+    joined = rated(ratings).join(raters_by_gender(raters, (gender,)), "user_id")
     stats = joined.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"),
                                            F.sum("rating").alias("support"))
     cut = top_k(stats.where(F.col("support") >= min_sum),
@@ -117,10 +108,10 @@ def cohort_most_rated(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
                       gender: str = "M", age_lo: int = 18, age_hi: int = 24,
                       k: int = 10) -> DataFrame:
     """The k movies rated most often by a gender and age cohort (bounds inclusive)."""
-    members = rated(ratings).join(lookup(cohort(raters, gender, age_lo, age_hi)), "user_id",
+    members = rated(ratings).join(cohort(raters, gender, age_lo, age_hi), "user_id",
                                   "left_semi")
     counts = members.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    known = counts.join(lookup(movies.select("movie_id", "title")), "movie_id")
+    known = counts.join(movies.select("movie_id", "title"), "movie_id")
     return (top_k(known, [F.col("n").desc(), F.col("movie_id")], k)
             .select("movie_id", "title", "n", F.col("rank").cast("int")))
 
@@ -128,7 +119,7 @@ def cohort_most_rated(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
 def cohort_best(ratings: DataFrame, raters: DataFrame, gender: str = "M",
                 age_lo: int = 18, age_hi: int = 24, k: int = 10) -> DataFrame:
     """The k movies with the highest mean rating from a gender and age cohort."""
-    members = rated(ratings).join(lookup(cohort(raters, gender, age_lo, age_hi)), "user_id",
+    members = rated(ratings).join(cohort(raters, gender, age_lo, age_hi), "user_id",
                                   "left_semi")
     means = members.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
     return (top_k(means, [F.col("avg_rating").desc(), F.col("movie_id")], k)
@@ -139,14 +130,14 @@ def rating_by_age(ratings: DataFrame, raters: DataFrame, movie_id: int = 2116) -
     """Mean rating of one movie per age band of its raters."""
     one = rated(ratings).where(F.col("movie_id") == movie_id)
     ages = raters.where(F.col("age").isNotNull()).select("user_id", "age")
-    return (one.join(lookup(ages), "user_id").groupBy("age")
+    return (one.join(ages, "user_id").groupBy("age")
             .agg(F.avg("rating").alias("avg_rating")))
 
 
 def top_rater(ratings: DataFrame, raters: DataFrame, gender: str = "F") -> DataFrame:
     """One row: the rater of ``gender`` with most non-NULL ratings (ties: smaller user_id)."""
     counts = rated(ratings).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    candidates = counts.join(lookup(raters_by_gender(raters, (gender,))).select("user_id"),
+    candidates = counts.join(raters_by_gender(raters, (gender,)).select("user_id"),
                              "user_id", "left_semi")
     return candidates.orderBy(F.col("n").desc(), F.col("user_id")).limit(1).select("user_id")
 
@@ -156,7 +147,7 @@ def top_rater_favourites(ratings: DataFrame, raters: DataFrame, movies: DataFram
     """The most active rater's own k highest ratings, with titles."""
     rater = top_rater(ratings, raters, gender)
     own = rated(ratings).join(F.broadcast(rater), "user_id")
-    titled = own.join(lookup(movies.select("movie_id", "title")), "movie_id")
+    titled = own.join(movies.select("movie_id", "title"), "movie_id")
     ranked = top_k(titled, [F.col("rating").desc(), F.col("movie_id"), F.col("ts")], k)
     return ranked.select("user_id", "movie_id", "title", "rating", F.col("rank").cast("int"))
 
@@ -175,7 +166,7 @@ def top_rater_consensus(ratings: DataFrame, raters: DataFrame, gender: str = "F"
 def _catalogue_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per catalogue movie with ratings: title, genres, year and mean rating."""
     cat = movies.select("movie_id", "title", "genres", title_year("title").alias("year"))
-    return movie_means(ratings).join(lookup(cat), "movie_id")
+    return movie_means(ratings).join(cat, "movie_id")
 
 
 def best_year(ratings: DataFrame, movies: DataFrame, good: float = 4.0, k: int = 10) -> DataFrame:
@@ -194,7 +185,7 @@ def best_in_year_genre(ratings: DataFrame, movies: DataFrame, year: int = 1997,
     """The k best-rated movies of one year carrying one genre (exact, case-sensitive)."""
     chosen = movies.where((title_year("title") == year)
                           & F.array_contains(F.split(F.col("genres"), "\\|", -1), genre))
-    means = (rated(ratings).join(lookup(chosen.select("movie_id", "title")), "movie_id")
+    means = (rated(ratings).join(chosen.select("movie_id", "title"), "movie_id")
              .groupBy("movie_id", "title").agg(F.avg("rating").alias("avg_rating")))
     return (top_k(means, [F.col("avg_rating").desc(), F.col("movie_id")], k)
             .select("movie_id", "title", "avg_rating", F.col("rank").cast("int")))
@@ -261,8 +252,8 @@ def ratings_orphans(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
     """Ratings rows naming a user or movie missing from the reference tables, with a reason."""
     users = raters.select("user_id", F.lit(True).alias("_user_ok"))
     films = movies.select("movie_id", F.lit(True).alias("_movie_ok"))
-    flagged = (ratings.join(lookup(users), "user_id", "left")
-               .join(lookup(films), "movie_id", "left"))
+    flagged = (ratings.join(users, "user_id", "left")
+               .join(films, "movie_id", "left"))
     u = F.col("_user_ok").isNull()
     m = F.col("_movie_ok").isNull()
     return (flagged.where(u | m)
@@ -273,18 +264,16 @@ def ratings_orphans(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
 def genre_year_grid(movies: DataFrame) -> DataFrame:
     """Movie count for every (genre, year) pair, zeros included.
 
-    The grid is the product of the distinct genres and the distinct years,
-    both small by nature; the genre side is broadcast behind a size check and
-    attached with a constant-key join, and real counts are merged in.
+    Years have four digits, so all of them fit in one list; each genre unfolds
+    the list, and real counts are merged in.
     """
     items = movies.select("movie_id", title_year("title").alias("year"),
                           F.explode(genre_list("genres")).alias("genre"))
     counts = (items.where(F.col("year").isNotNull()).groupBy("genre", "year")
               .agg(F.count_distinct("movie_id").alias("movies")))
-    genres = items.select("genre").distinct().withColumn("_one", F.lit(1))
-    years = (movies.select(title_year("title").alias("year")).where(F.col("year").isNotNull())
-             .distinct().withColumn("_one", F.lit(1)))
-    grid = years.join(broadcast_within(genres, 100_000), "_one").drop("_one")
+    years = movies.agg(F.collect_set(title_year("title")).alias("years")).scalar()
+    grid = (items.select("genre").distinct().withColumn("years", years)
+            .select("genre", F.explode("years").alias("year")))
     return (grid.join(counts, ["genre", "year"], "left")
             .select("genre", F.col("year").cast("int"),
                     F.coalesce("movies", F.lit(0)).cast("bigint").alias("movies")))
@@ -430,49 +419,39 @@ def checked_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
     """
     users = raters.select("user_id", F.lit(True).alias("_user_ok")).dropDuplicates(["user_id"])
     films = movies.select("movie_id", F.lit(True).alias("_movie_ok")).dropDuplicates(["movie_id"])
-    flagged = (ratings.join(lookup(users), "user_id", "left")
-               .join(lookup(films), "movie_id", "left"))
+    flagged = (ratings.join(users, "user_id", "left")
+               .join(films, "movie_id", "left"))
     reason = (F.when(~F.coalesce(F.col("rating").isin(VALID_STARS), F.lit(False)), "rating")
               .when(F.col("_user_ok").isNull(), "user")
               .when(F.col("_movie_ok").isNull(), "movie"))
     return flagged.select("user_id", "movie_id", "rating", "ts", reason.alias("reason"))
 
 
-def clean_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
-    """Valid ratings rows with exact repeats removed."""
-    return (checked_ratings(ratings, raters, movies).where(F.col("reason").isNull())
-            .select("user_id", "movie_id", "rating", "ts").distinct())
-
-
-def load_movie_tables(spark: SparkSession, src_dir: str, out_dir: str) -> dict:
+def load_movie_tables(spark: SparkSession, src_dir: str, out_dir: str) -> DataFrame:
     """Read the three tables with declared schemas, write clean tables and a quarantine.
 
-    Writes ``raters``, ``movies`` and clean ``ratings`` as Parquet under
-    ``out_dir``, rejected ratings rows with their reason to
-    ``ratings_quarantine``, and returns counts of read, clean, repeated and
-    rejected rows.
+    Below ``out_dir`` are then ``raters``, ``movies`` and clean ``ratings`` as
+    Parquet, rejected ratings rows with their reason in ``ratings_quarantine``,
+    and in ``report`` one row with the counts of read, clean, repeated and
+    rejected rows. Returns the clean ratings as written.
     """
     src = src_dir.rstrip("/")
     raters = read_declared(spark, f"{src}/raters.parquet", RATERS_SCHEMA)
     movies = read_declared(spark, f"{src}/movies.parquet", MOVIES_SCHEMA)
     ratings = read_declared(spark, f"{src}/ratings.parquet", RATINGS_SCHEMA)
     checked = checked_ratings(ratings, raters, movies)
-    raters.write.mode("errorifexists").parquet(f"{out_dir}/raters")
-    movies.write.mode("errorifexists").parquet(f"{out_dir}/movies")
-    clean = checked.where(F.col("reason").isNull()).drop("reason").distinct()
-    clean.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
-    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
-        f"{out_dir}/ratings_quarantine")
-    counts = checked.agg(F.count(F.lit(1)).alias("read"),
-                         F.count_if(F.col("reason").isNull()).alias("valid"),
-                         F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
-    n_clean = spark.read.parquet(f"{out_dir}/ratings").count()
-    return {"read": counts["read"], "clean": n_clean,
-            "repeated": counts["valid"] - n_clean, "rejected": counts["rejected"]}
+    valid = F.col("reason").isNull()
+    for name, df in {"raters": raters, "movies": movies,
+                     "ratings": checked.where(valid).drop("reason").distinct(),
+                     "ratings_quarantine": checked.where(~valid)}.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    clean = spark.read.schema(RATINGS_SCHEMA).parquet(f"{out_dir}/ratings")
+    n_clean = clean.count()
+    (checked.agg(F.count(F.lit(1)).alias("read"), F.lit(n_clean).alias("clean"),
+                 (F.count_if(valid) - n_clean).alias("repeated"), F.count_if(~valid).alias("rejected"))
+     .write.mode("errorifexists").json(f"{out_dir}/report"))
+    return clean
 
 
 def run_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = data_dir.rstrip("/")
-    return clean_ratings(read_declared(spark, f"{src}/ratings.parquet", RATINGS_SCHEMA),
-                         read_declared(spark, f"{src}/raters.parquet", RATERS_SCHEMA),
-                         read_declared(spark, f"{src}/movies.parquet", MOVIES_SCHEMA))
+    return load_movie_tables(spark, data_dir, work_dir(spark, "movie-tables"))

@@ -5,7 +5,7 @@ _SAL = "regexp_replace(salary, '^\\s+|\\s+$', '', 'g')"
 _OK = f"regexp_matches({_SAL}, '^[0-9]+[kK]-[0-9]+[kK]$')"
 _MIN = f"CASE WHEN {_OK} THEN CAST(regexp_extract({_SAL}, '^([0-9]+)', 1) AS BIGINT) * 1000 END"
 _MAX = f"CASE WHEN {_OK} THEN CAST(regexp_extract({_SAL}, '-([0-9]+)', 1) AS BIGINT) * 1000 END"
-_BIG = ("(strpos(lower(job), '大数据') > 0 OR strpos(lower(job), 'hadoop') > 0 "
+_BIG = ("(strpos(lower(job), '大数据') > 0 OR strpos(lower(job), '***') > 0 "
         "OR strpos(lower(job), 'spark') > 0)")
 _ITEMS = ("list_filter(list_transform(string_split(tag, ','), "
           "lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')")

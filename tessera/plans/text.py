@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import code_points, split_lines, split_tokens, strip_ws
-from tessera.sources.tables import spread, table
+from tessera.functions.text import code_points, split_lines, split_tokens
+from tessera.session import work_dir
+from tessera.sources.io import routed_shard, sink_hash_shards, sink_routed_shards
+from tessera.sources.tables import table
 
 
 def lines_of(docs: DataFrame, col: str = "text") -> DataFrame:
@@ -29,49 +31,36 @@ def word_count(docs: DataFrame, col: str = "text") -> DataFrame:
 
 def char_count(docs: DataFrame, col: str = "text") -> DataFrame:
     """``ch, n``: every code point of every line, spaces included, line breaks not."""
-    body = F.regexp_replace(F.col(col), "\\r?\\n", "")
-    chars = docs.where(F.col(col).isNotNull()).select(F.explode(code_points(body)).alias("ch"))
+    chars = lines_of(docs, col).select(F.explode(code_points(F.col("line"))).alias("ch"))
     return chars.groupBy("ch").agg(F.count(F.lit(1)).alias("n"))
 
 
-def route_shard(word_col: str = "word"):
-    """0 for words whose trimmed text is empty or starts with 'a'..'j', else 1."""
-    w = strip_ws(word_col)
-    return F.when((w == "") | w.rlike("^[a-j]"), F.lit(0)).otherwise(F.lit(1))
-
-
 def word_count_routed(docs: DataFrame, col: str = "text") -> DataFrame:
     """Word counts with the shard each word is routed to by its first letter."""
-    return word_count(docs, col).withColumn("shard", route_shard())
-
-
-def char_count_sharded(docs: DataFrame, n_shards: int = 3, col: str = "text") -> DataFrame:
-    """Character counts with a hash shard in ``0..n_shards-1`` per character."""
-    return char_count(docs, col).withColumn(
-        "shard", F.pmod(F.xxhash64("ch"), F.lit(n_shards)).cast("int"))
-
+    return word_count(docs, col).withColumn("shard", routed_shard("word"))
 
-def write_shards(df: DataFrame, shard_col: str, sort_col: str, path: str) -> None:
-    """Write one folder per shard (``shard=<k>``), rows sorted by ``sort_col`` inside each.
 
-    The data is repartitioned on the shard column so each shard is written by
-    one task as one key-sorted file; fails if ``path`` exists.
-    """
-    (df.repartition(shard_col).sortWithinPartitions(shard_col, sort_col)
-     .write.mode("errorifexists").partitionBy(shard_col).parquet(path))
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "documents").select("text")
 
 
 def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count(spread(table(spark, data_dir, "documents").select("text")))
+    return word_count(_texts(spark, data_dir))
 
 
 def run_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return char_count(spread(table(spark, data_dir, "documents").select("text")))
+    return char_count(_texts(spark, data_dir))
 
 
-def run_char_count_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return char_count_sharded(spread(table(spark, data_dir, "documents").select("text")))
+def run_char_count_sharded(spark: SparkSession, data_dir: str, n_shards: int = 3) -> DataFrame:
+    """Write the character counts as ``n_shards`` folders sorted by character and return them."""
+    path = work_dir(spark, "char-count-shards")
+    sink_hash_shards(char_count(_texts(spark, data_dir)), "ch", n_shards, path)
+    return spark.read.schema("ch string, n bigint, shard int").parquet(path)
 
 
 def run_word_count_routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count_routed(spread(table(spark, data_dir, "documents").select("text")))
+    """Write the word counts as two folders, words from a to j in one, and return them."""
+    path = work_dir(spark, "word-count-shards")
+    sink_routed_shards(word_count(_texts(spark, data_dir)), "word", path)
+    return spark.read.schema("word string, n bigint, shard int").parquet(path)

@@ -17,16 +17,3 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order asked for."""
     return [table(spark, data_dir, n) for n in names]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer splits.
-
-    Large inputs already arrive in many splits and pass through untouched;
-    a small input stored as one block would otherwise run costly per-row
-    work (tokenising long texts) in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

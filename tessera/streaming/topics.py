@@ -11,7 +11,8 @@ after the last committed micro-batch, so nothing is lost, and sinks are either
 Spark's exactly-once file sink or ``foreachBatch`` writers that overwrite one
 folder per batch id, so a replayed batch leaves the same result. Redelivered
 copies of a record (same topic, partition and offset) are dropped with a
-streaming de-duplication whose state holds only those three key columns.
+streaming de-duplication whose state holds only those three key columns, after
+the stream is cut down to the topic that the job reads.
 """
 
 from __future__ import annotations
@@ -95,6 +96,10 @@ def decode_access(records: DataFrame) -> DataFrame:
 
 
 def _run(query_writer, available_now: bool = True):
+    # Keys of records seen are kept for good, so the state lives on disk rather than in memory.
+    SparkSession.active().conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     q = query_writer.trigger(availableNow=True).start() if available_now else query_writer.start()
     q.awaitTermination()
     return q
@@ -116,7 +121,7 @@ def running_word_count(records: DataFrame, out_path: str, checkpoint: str,
     folder; ``update`` mode writes only the words that changed. Returns the
     finished (or started) streaming query.
     """
-    words = words_of(unique_records(records).where(F.col("topic") == topic))
+    words = words_of(unique_records(records.where(F.col("topic") == topic)))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     writer = (counts.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write_per_batch(out_path)))
@@ -133,7 +138,7 @@ def latest_batch(spark: SparkSession, out_path: str) -> DataFrame:
 def batch_word_count(records: DataFrame, out_path: str, checkpoint: str,
                      topic: str = "wordlines", available_now: bool = True):
     """Word counts of each micro-batch alone, written with their ``batch_id``."""
-    words = unique_records(records).where(F.col("topic") == topic)
+    words = unique_records(records.where(F.col("topic") == topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = words_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -168,7 +173,7 @@ def offset_ledger(records: DataFrame, group: str, out_path: str, checkpoint: str
 def topic_decode(records: DataFrame, out_path: str, checkpoint: str, topic: str = "access",
                  available_now: bool = True):
     """Decoded visits of one topic, each record once, to a Parquet folder."""
-    visits = decode_access(unique_records(records).where(F.col("topic") == topic))
+    visits = decode_access(unique_records(records.where(F.col("topic") == topic)))
     writer = (visits.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     return _run(writer, available_now)
@@ -177,7 +182,7 @@ def topic_decode(records: DataFrame, out_path: str, checkpoint: str, topic: str
 def province_visit_counts(records: DataFrame, ranges: DataFrame, out_path: str,
                           checkpoint: str, topic: str = "access", available_now: bool = True):
     """Running visits per province of the record's address, in checkpointed state."""
-    visits = decode_access(unique_records(records).where(F.col("topic") == topic))
+    visits = decode_access(unique_records(records.where(F.col("topic") == topic)))
     points = visits.select(ip_number("ip").alias("ip_number"))
     located = join_range(points, "ip_number", disjoint_segments(ranges, "province"), how="left")
     counts = (located.select(F.coalesce("province", F.lit(UNKNOWN_PROVINCE)).alias("province"))

@@ -97,3 +97,27 @@ def test_bulk_load_one_cell_per_non_null_field(spark):
     got = {tuple(r) for r in cells.bulk_load(people, "user_id", ["gender", "age", "zipcode"]).collect()}
     assert got == {("1", "info", "gender", 0, "F"), ("1", "info", "age", 0, "30"),
                    ("2", "info", "zipcode", 0, "x")}
+
+
+def test_reads_of_current_cells(spark):
+    log = [("r1", "info", "name", 1, "Put", "Ann"), ("r1", "info", "age", 1, "Put", "30"), ("r1", "score", "math", 1, "Put", "9"),
+           ("r2", "info", "name", 1, "Put", "Bo"), ("r2", "info", "age", 1, "Put", "12"), ("r27", "extra", "tag_x", 1, "Put", "y"),
+           ("r3", "info", "name", 1, "Put", "Cy"), ("r3", "info", "name", 2, "Delete", None)]
+    cur = cells.current_cells(spark.createDataFrame(log, SCHEMA))
+    found = lambda df: sorted((r.row_key, r.qualifier) for r in df.collect())
+    assert found(cells.get_rows(cur, ["r2", "r3", "none"])) == [("r2", "age"), ("r2", "name")]
+    assert found(cells.scan(cur, "r1", "r2", ["info:name", "score:math"])) == [("r1", "math"), ("r1", "name")]
+    assert found(cells.scan(cur, "r2", None)) == [("r2", "age"), ("r2", "name"), ("r27", "tag_x")]
+    assert found(cells.keep_families(cur, ["score", "extra"])) == [("r1", "math"), ("r27", "tag_x")]
+    assert found(cells.prefix_filter(cur, "ma", "tag")) == [("r1", "math"), ("r27", "tag_x")]
+    assert found(cells.key_regex(cur, "7$")) == [("r27", "tag_x")]
+    both = [("info:age", ">", 18), ("info:name", "=", "Bo")]
+    assert {k for k, _ in found(cells.filter_rows(cur, both, "any", keep_missing=False))} == {"r1", "r2"}
+    assert {k for k, _ in found(cells.filter_rows(cur, both, "all"))} == {"r27"}
+    counts = {r.ch: r.n for r in cells.coordinate_char_count(cur.where("row_key = 'r27'")).collect()}
+    assert counts == {"r": 2, "2": 1, "7": 1, "/": 1, "e": 1, "x": 2, "t": 2, "a": 2, ":": 1, "g": 1, "_": 1}
+
+
+def test_the_log_is_resolved_once(spark, sf001):
+    plan = cells.run_value_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1

@@ -39,3 +39,11 @@ def test_mutual_follows(spark):
     follows = spark.createDataFrame([("a", "b,c,a"), ("b", "a"), ("c", "d")],
                                     "person string, friends string")
     assert {tuple(r) for r in graphs.mutual_follows(follows).collect()} == {("a", "b")}
+
+
+def test_full_paths_of_deep_trees_beside_cycles(spark):
+    chain = [(i, i - 1, f"n{i}") for i in range(1, 41)]
+    cycles = [(100 + i, 100 + (i + 1) % 30, "c") for i in range(30)] + [(200, 105, "below"), (201, None, "x")]
+    got = {r.id: r for r in graphs.category_full_paths(spark.createDataFrame(chain + cycles, TREE)).collect()}
+    assert got[40].path == "-".join(f"n{i}" for i in range(1, 41)) and got[40].parent_id == 0
+    assert {tuple(r) for i, r in got.items() if i != 40} == set(cycles)

@@ -7,7 +7,7 @@ from tessera.functions.catalog import salary_bound, title_year
 from tessera.functions.text import split_tokens
 from tessera.operators import relational, sampling
 from tessera.operators.aggregates import geometric_mean, register_geometric_mean
-from tessera.operators.joins import join_range
+from tessera.operators.joins import disjoint_segments, join_range
 from tessera.operators.ranking import global_row_number, group_row_number
 
 
@@ -47,12 +47,12 @@ def test_address_functions(spark):
 def test_year_and_salary(spark):
     df = spark.createDataFrame([("Tide (Marée) (2003)", "12k-18k"), ("Untitled", "8K-15K"),
                                 ("A (1990-1992)", "面议"), ("B (1999) ", " 8k-12k"),
-                                ("C ()", "8k-12")], "t string, s string")
+                                ("C ()", "8k-12"), ("D (x) (1999) :) (", None), ("E (2001) (part 2)", None)], "t string, s string")
     got = df.select(title_year("t").alias("y"), salary_bound("s", 1).alias("lo"),
                     salary_bound("s", 2).alias("hi")).collect()
-    assert [r.y for r in got] == [2003, None, None, 1999, None]
+    assert [r.y for r in got] == [2003, None, None, 1999, None, 1999, None]
     assert [(r.lo, r.hi) for r in got] == [(12000, 18000), (8000, 15000), (None, None),
-                                           (8000, 12000), (None, None)]
+                                           (8000, 12000)] + [(None, None)] * 3
 
 
 def test_join_range_matches_brute_force(spark):
@@ -66,6 +66,15 @@ def test_join_range_matches_brute_force(spark):
                    (65536, "r")]
 
 
+def test_segments_label_points_like_the_narrowest_start(spark):
+    ranges = [(10, 19, "p"), (30, 39, "q"), (35, 300, "r"), (40, 41, None), (36, 36, "s"), (16, 31, "t")]
+    df = spark.createDataFrame(ranges, "lo long, hi long, label string")
+    segments = disjoint_segments(df, "label", bucket_bits=4).collect()
+    for point in range(320):
+        want = max(((lo, label) for lo, hi, label in ranges if label and lo <= point <= hi), default=(0, None))[1]
+        assert [s.label for s in segments if s.lo <= point <= s.hi] == ([want] if want else []), point
+
+
 def test_numbering_without_single_task(spark):
     df = spark.range(0, 500).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
     df = df.repartition(5)
