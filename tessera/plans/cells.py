@@ -75,6 +75,17 @@ def upsert(log: DataFrame, max_versions: int = 3) -> DataFrame:
     return kept.select(*OUT)
 
 
+def changes_since(log: DataFrame, since: int) -> DataFrame:
+    """Cells that differ between the log before version ``since`` and the whole log, with both values."""
+    old = current_cells(log.where(F.col("version") < since)).select(*CELL, F.col("value").alias("old_value"), F.lit(True).alias("_old"))
+    new = current_cells(log).select(*CELL, F.col("value").alias("new_value"), F.lit(True).alias("_new"))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed"))
+    return (old.join(new, CELL, "full").withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*CELL, "change", "old_value", "new_value"))
+
+
+
 def write_sorted(cells: DataFrame, path: str) -> None:
     """Write cells as Parquet sorted by row key, so key ranges prune by file statistics."""
     cells.orderBy(*CELL, F.col("version").desc()).write.mode("errorifexists").parquet(path)
@@ -300,3 +311,7 @@ def run_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = bulk_load(table(spark, data_dir, "raters"), "user_id",
                       ["gender", "age", "occupation", "zipcode"], "info", 0)
     return _written(cells, "cells-bulk-load")
+
+
+def run_changes_since(spark: SparkSession, data_dir: str, since: int = 1773619200000) -> DataFrame:
+    return changes_since(table(spark, data_dir, "cells"), since)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_items
 from tessera.operators.joins import join_pairs
+from tessera.operators.ranking import top_n_per_group
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import table
 
@@ -47,6 +48,19 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
                                   F.col("a.friend").alias("user_b"))
 
 
+def follow_suggestions(follows: DataFrame, k: int = 10) -> DataFrame:
+    """For each person, the k handles followed by most of those the person follows, and not yet by the person."""
+    edges = follow_edges(follows)
+    onward = edges.select(F.col("person").alias("friend"), F.col("friend").alias("suggestion"))
+    counts = (edges.join(onward, "friend").where(F.col("suggestion") != F.col("person"))
+              .groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("n")))
+    known = edges.select("person", F.col("friend").alias("suggestion"))
+    ranked = top_n_per_group(counts.join(known, ["person", "suggestion"], "left_anti"), ["person"],
+                             [F.col("n").desc(), F.col("suggestion")], k)
+    return ranked.select("person", "suggestion", "n", F.col("rank").cast("int"))
+
+
+
 # ----------------------------------------------------------- category tree
 
 
@@ -149,3 +163,7 @@ def run_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_category_full_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_full_paths(table(spark, data_dir, "category_tree"))
+
+
+def run_follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_suggestions(table(spark, data_dir, "follows"))

@@ -17,3 +17,17 @@ WITH {_EDGES}
 SELECT a.person AS user_a, a.friend AS user_b FROM e a JOIN e b ON a.person = b.friend AND a.friend = b.person
 WHERE a.person COLLATE "C" < a.friend COLLATE "C"
 """
+
+FOLLOW_SUGGESTIONS = """
+WITH edges AS (
+  SELECT DISTINCT person, friend FROM (
+    SELECT person, regexp_replace(unnest(string_split(friends, ',')), '^\\s+|\\s+$', '', 'g') AS friend
+    FROM follows) WHERE friend <> ''),
+found AS (
+  SELECT a.person, b.friend AS suggestion, count(*) AS n
+  FROM edges a JOIN edges b ON a.friend = b.person
+  WHERE b.friend <> a.person AND (a.person, b.friend) NOT IN (SELECT (person, friend) FROM edges)
+  GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY person ORDER BY n DESC, suggestion) AS rank
+FROM found QUALIFY rank <= 10
+"""

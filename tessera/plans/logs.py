@@ -9,7 +9,7 @@ address numbers (with their visit counts or byte sums) before that join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.addresses import ip_number, pad_ip, url_course, url_teacher
@@ -86,6 +86,37 @@ def province_top_courses(access: DataFrame, ranges: DataFrame, k: int = 3) -> Da
     return ranked.select("province", "course", "visits", F.col("rank").cast("int"))
 
 
+VISITOR_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION visitor_address(ip STRING) RETURNS STRING
+COMMENT 'An IPv4 address with three digits per group; NULL for anything else'
+RETURN CASE WHEN regexp_like(ip, r'^\s*(([01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])([.](?!\s)|\s*\z)){4}\z')
+            THEN array_join(transform(split(regexp_replace(ip, r'\s', ''), '[.]'), part -> lpad(part, 3, '0')), '.') END
+"""
+
+
+def register_visitor_address(spark: SparkSession) -> None:
+    """Make ``visitor_address(ip)`` callable from any SQL statement of the session; Spark inlines it."""
+    spark.sql(VISITOR_FUNCTION)
+
+
+def visitor_sessions(access: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits grouped per visitor into sessions with no pause longer than ``gap``.
+
+    A visitor is a normalised address; visits without a valid one are left out.
+    """
+    register_visitor_address(access.sparkSession)
+    visits = access.select(F.expr("visitor_address(ip)").alias("visitor"), "ts", "url", "bytes").where("visitor IS NOT NULL")
+    in_order = Window.partitionBy("visitor").orderBy("ts")
+    goes_on = F.col("ts") <= F.lag("ts").over(in_order) + F.expr(f"INTERVAL {gap}")
+    return (visits.withColumn("_first", F.when(goes_on, 0).otherwise(1))
+            .withColumn("_session", F.sum("_first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("visitor", "_session").agg(
+                F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("visits"),
+                F.count_distinct("url").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+            .drop("_session"))
+
+
+
 # ------------------------------------------------------------ traffic log
 
 _DIGITS = "^[0-9]+\\z"
@@ -218,3 +249,7 @@ def run_traffic_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_traffic_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_by_province(table(spark, data_dir, "traffic_lines"),
                                table(spark, data_dir, "ip_ranges"))
+
+
+def run_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_sessions(table(spark, data_dir, "access_log"))

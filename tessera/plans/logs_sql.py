@@ -85,3 +85,21 @@ SELECT count(*) AS lines,
        coalesce(sum(CASE WHEN line = '' THEN 1 WHEN s = '' THEN 0 ELSE len(string_split(s, chr(9))) END), 0)::BIGINT AS fields
 FROM t
 """
+
+VISITOR_SESSIONS = """
+WITH parsed AS (
+  SELECT *, string_split(regexp_replace(ip, '^\\s+|\\s+$', '', 'g'), '.') AS parts FROM access_log),
+visits AS (
+  SELECT array_to_string(list_transform(parts, lambda x: lpad(x, 3, '0')), '.') AS visitor, ts, url, bytes
+  FROM parsed
+  WHERE len(parts) = 4 AND len(list_filter(parts, lambda x: regexp_full_match(x, '[0-9]{1,3}')
+                                                    AND TRY_CAST(x AS INT) <= 255)) = 4),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+  FROM visits WINDOW w AS (PARTITION BY visitor ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(first) OVER (PARTITION BY visitor ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT visitor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS visits,
+       count(DISTINCT url) AS pages, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM numbered GROUP BY visitor, session
+"""

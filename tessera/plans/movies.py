@@ -16,7 +16,7 @@ the one very active rater.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.catalog import genre_list, title_year
@@ -291,6 +291,51 @@ def global_summary(ratings: DataFrame) -> DataFrame:
                   F.avg("rating").alias("mean"))
 
 
+def top_users(ratings: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame:
+    """The k raters of each gender with most ratings (ties: smaller user_id) and their mean rating."""
+    active = (rated(ratings).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
+              .join(raters_by_gender(raters), "user_id"))
+    ranked = top_n_per_group(active, ["gender"], [F.col("n").desc(), F.col("user_id")], k)
+    return ranked.select("gender", "user_id", "n", "avg_rating", F.col("rank").cast("int"))
+
+
+def rater_profiles(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
+    """Activity, mean rating and favourite genre of every registered rater, active or not.
+
+    A rating counts once for each genre of its movie; ties go to the smaller genre.
+    """
+    seen = (rated(ratings).groupBy("user_id", "movie_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    activity = seen.groupBy("user_id").agg(
+        F.sum("n").alias("n"), F.count("movie_id").alias("movies"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    genres = movies.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
+    favourite = (seen.join(genres, "movie_id").groupBy("user_id", "genre").agg(F.sum("n").alias("n"))
+                 .groupBy("user_id").agg(F.min_by("genre", F.struct(-F.col("n"), "genre")).alias("top_genre")))
+    return (activity.join(favourite, "user_id", "left").join(raters.select("user_id"), "user_id", "right")
+            .select("user_id", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("movies", F.lit(0)).alias("movies"),
+                    "avg_rating", "first_ts", "last_ts", "top_genre"))
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Of the raters who began in a month, how many and what share were active in each month.
+
+    Months are calendar months in UTC, whatever the session's time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
+    active = (ratings.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+              .select("user_id", F.trunc(day, "month").alias("month")).distinct())
+    began = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    counts = began.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort", "month", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share")))
+
+
+
 # ------------------------------------------------------ jobs over a folder
 
 
@@ -398,6 +443,20 @@ def run_ratings_sample_exact(spark: SparkSession, data_dir: str, n: int = 100,
     return sample_exact(table(spark, data_dir, "ratings"), n, seed)
 
 
+def run_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, u, _ = _load(spark, data_dir)
+    return top_users(r, u)
+
+
+def run_rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rater_profiles(*_load(spark, data_dir))
+
+
+def run_rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rater_retention(table(spark, data_dir, "ratings"))
+
+
+
 # ------------------------------------------------------------- table load
 
 RATERS_SCHEMA = "user_id bigint, gender string, age int, occupation string, zipcode string"

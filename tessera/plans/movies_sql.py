@@ -185,3 +185,35 @@ t AS (SELECT movie_id, list_sort(list(title)) AS titles FROM movies GROUP BY mov
 SELECT ids.movie_id, coalesce(r.ratings, []::DOUBLE[]) AS ratings, coalesce(t.titles, []::VARCHAR[]) AS titles
 FROM ids LEFT JOIN r USING (movie_id) LEFT JOIN t USING (movie_id)
 """
+
+TOP_USERS = """
+WITH per_user AS (
+  SELECT upper(regexp_replace(u.gender, '^\\s+|\\s+$', '', 'g')) AS gender, u.user_id,
+         count(*) AS n, avg(r.rating) AS avg_rating
+  FROM ratings r JOIN raters u USING (user_id) WHERE r.rating IS NOT NULL GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY gender ORDER BY n DESC, user_id) AS rank
+FROM per_user WHERE gender IN ('M', 'F') QUALIFY rank <= 10
+"""
+
+RATER_PROFILES = """
+WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL),
+genres AS (
+  SELECT movie_id, unnest(list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> ''))) AS genre
+  FROM movies),
+favourite AS (
+  SELECT user_id, genre FROM r JOIN genres USING (movie_id) GROUP BY user_id, genre
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre) = 1)
+SELECT u.user_id, count(r.rating) AS n, count(DISTINCT r.movie_id) AS movies, avg(r.rating) AS avg_rating,
+       min(r.ts) AS first_ts, max(r.ts) AS last_ts, any_value(f.genre) AS top_genre
+FROM raters u LEFT JOIN r USING (user_id) LEFT JOIN favourite f USING (user_id) GROUP BY u.user_id
+"""
+
+RATER_RETENTION = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
+  FROM ratings WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+began AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM began GROUP BY cohort)
+SELECT cohort, month, cohort_size, count(*) AS active, count(*) / cohort_size AS share
+FROM active JOIN began USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""

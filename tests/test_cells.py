@@ -121,3 +121,16 @@ def test_reads_of_current_cells(spark):
 def test_the_log_is_resolved_once(spark, sf001):
     plan = cells.run_value_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1
+
+
+def test_changes_since_match_replays(spark):
+    log = random_log(5, cells_n=300)
+    old, new = replay([e for e in log if e[3] < 6]), replay(log)
+    value = lambda state, cell: state[cell][max(state[cell])] if state.get(cell) else None
+    want = set()
+    for cell in set(old) | set(new):
+        a, b = value(old, cell), value(new, cell)
+        if a != b:
+            want.add((*cell, "added" if a is None else "removed" if b is None else "changed", a, b))
+    got = cells.changes_since(spark.createDataFrame(log, SCHEMA), 6)
+    assert {tuple(r) for r in got.collect()} == want and len({c[3] for c in want}) == 3

@@ -24,6 +24,9 @@ CASES = [
     (movies.run_geometric_mean_by_movie, q.GEOMETRIC_MEAN_BY_MOVIE),
     (movies.run_global_summary, q.GLOBAL_SUMMARY),
     (movies.run_tables_load, q.TABLES_LOAD),
+    (movies.run_top_users, q.TOP_USERS),
+    (movies.run_rater_profiles, q.RATER_PROFILES),
+    (movies.run_rater_retention, q.RATER_RETENTION),
     (movies.run_ratings_cogroup, q.RATINGS_COGROUP),
 ]
 
