@@ -13,5 +13,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files instead of repeating the work, whichever executors are left.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

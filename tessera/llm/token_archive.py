@@ -5,11 +5,13 @@ An archive is a folder with two Parquet tables:
 ``code``    ``id long, bits int``: the code length of each id. Codes are canonical: shorter first, then smaller id.
 ``blocks``  one row per block of whole documents, in ascending document order by ``part`` and ``block``:
             ``start`` (ids before it in its part), ``doc_ids``, ``lengths`` (ids of each document),
-            ``checkpoints`` (bit offset of every 256th id, as 64-bit little-endian integers) and ``payload``.
+            ``checkpoints`` (bit offset of every 256th id of each document, as 64-bit little-endian
+            integers) and ``payload``, in which each document begins with a new byte.
 """
 
 from __future__ import annotations
 
+import bisect
 import os
 
 import numpy as np
@@ -92,8 +94,8 @@ class Code:
         words[word[cut] + 1] |= codes[cut] << (64 - over[cut]).astype(np.uint64)
         return words.astype(">u8").tobytes()[:(int(ends[-1]) + 7) // 8], starts[::STEP].astype("<i8").tobytes()
 
-    def decode(self, payload: bytes, checkpoints: bytes, n: int) -> np.ndarray:
-        """The ``n`` ids of a block; one table lookup per step moves all checkpoints on by one id."""
+    def decode(self, payload: bytes, checkpoints: bytes, lengths: list[int]) -> np.ndarray:
+        """The ids of a block of documents; one table lookup per step moves all checkpoints on by one id."""
         data = np.frombuffer(payload + bytes(8), np.uint8).astype(np.uint32)
         window = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
         at = np.frombuffer(checkpoints, "<i8").copy()
@@ -103,7 +105,11 @@ class Code:
             entry = (window[byte] >> (32 - self.width - (at & 7)).astype(np.uint32)) & ((1 << self.width) - 1)
             out[:, i] = self.symbol[entry]
             at += self.length[entry]
-        return out.reshape(-1)[:n]
+        lengths = np.asarray(lengths, np.int64)
+        runs = -(-lengths // STEP)
+        held = np.full(len(at), STEP)
+        held[(np.cumsum(runs) - 1)[runs > 0]] = (lengths - STEP * (runs - 1))[runs > 0]  # the last run of each document
+        return out[np.arange(STEP) < held[:, None]]
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id",
@@ -146,30 +152,48 @@ def write_archive(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) -> Non
     ids, bits = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64), max_bits)
     spark.createDataFrame(list(zip(ids.tolist(), bits.tolist())), "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
 
+    # Borders between parts, found from the document ids alone.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    borders = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [1.0])).first()[0] or []
+
+    def pack(batches):
+        code = Code(ids, bits)
+        for batch in batches:
+            for part in slices(batch):
+                texts = part.column(1).to_pylist()
+                packed = [code.encode(np.frombuffer(t, "<u4")) for t in texts]
+                places = [0 if d is None else bisect.bisect_left(borders, d) for d in part.column(0).to_pylist()]
+                yield pa.record_batch([pa.array(places, pa.int32()), part.column(0), part.column(2), pa.array([len(t) // 4 for t in texts], pa.int64()),
+                                       pa.array([p[1] for p in packed], pa.binary()), pa.array([p[0] for p in packed], pa.binary())],
+                                      ["place", "doc_id", "tie", "n", "checkpoints", "payload"])
+
     def blocks(batches):
-        code, part, start, block = Code(ids, bits), TaskContext.get().partitionId(), 0, 0
-        docs, texts, held = [], [], 0
+        part, start, block, rows = TaskContext.get().partitionId(), 0, 0, []
 
-        def packed():
-            tokens = np.frombuffer(b"".join(texts), "<u4")
-            payload, checkpoints = code.encode(tokens)
-            row = [part, block, start, docs, [len(t) // 4 for t in texts], checkpoints, payload]
+        def merged():
+            docs, lengths, checkpoints, payloads = zip(*rows)
+            sizes = np.array([len(p) for p in payloads])
+            offsets = np.concatenate([np.frombuffer(c, "<i8") + 8 * at for c, at in zip(checkpoints, np.cumsum(sizes) - sizes)])
+            row = [part, block, start, docs, lengths, offsets.astype("<i8").tobytes(), b"".join(payloads)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCKS)], schema=BLOCKS)
 
+        held = 0
         for batch in batches:
             for piece in slices(batch):
-                for doc, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist()):
-                    docs.append(doc)
-                    texts.append(text)
-                    held += len(text) // 4
+                for row in zip(*(piece.column(i).to_pylist() for i in (1, 3, 4, 5))):
+                    rows.append(row)
+                    held += row[1]
                     if held >= BLOCK_IDS:
-                        yield packed()
-                        docs, texts, start, block, held = [], [], start + held, block + 1, 0
-        if docs:
-            yield packed()
-
-    tie = F.xxhash64("ids")
-    (tokens.select("doc_id", "ids").repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
+                        yield merged()
+                        start, block, held = start + held, block + 1, 0
+                        rows.clear()
+        if rows:
+            yield merged()
+
+    # Documents are coded before they move, which takes a quarter of the bytes.
+    (tokens.select("doc_id", "ids", F.xxhash64("ids"))
+     .mapInArrow(pack, "place int, doc_id long, tie long, n long, checkpoints binary, payload binary")
+     .repartitionById(parts, "place").sortWithinPartitions("doc_id", "tie")
      .mapInArrow(blocks, BLOCKS_DDL).write.parquet(f"{path}/blocks"))
 
 
@@ -185,7 +209,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             for row in slices(batch, 1):
                 part, _, start, docs, lengths, checkpoints, payload = (c[0].as_py() for c in row.columns)
                 ends = np.cumsum(lengths)
-                data = code.decode(payload, checkpoints, int(ends[-1])).tobytes()
+                data = code.decode(payload, checkpoints, lengths).tobytes()
                 starts = ends - lengths
                 yield pa.record_batch(
                     [pa.array([part] * len(docs), pa.int32()), pa.array(docs, pa.int64()),

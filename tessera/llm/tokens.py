@@ -26,11 +26,26 @@ def _byte_characters() -> dict[int, int]:
 BYTE_CHARACTERS = _byte_characters()
 
 
+class Known(dict):
+    """Ids of texts seen before; others are encoded when they are asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self[text] = self.encode(text)
+        return ids
+
+    def join(self, texts: list[str]) -> bytes:
+        return b"".join(map(self.__getitem__, texts))
+
+
 class Encoder:
     """Encodes texts with a vocabulary file of the ``tokenizers`` library, special strings as plain text.
 
-    For byte-level vocabularies the text is encoded unit by unit through a cache, which gives the
-    same ids as encoding it at once. Any other vocabulary encodes each text at once.
+    For byte-level vocabularies the text is encoded piece by piece and known pieces are looked up,
+    which gives the same ids as encoding it at once. Any other vocabulary encodes each text at once.
     """
 
     def __init__(self, path: str):
@@ -38,34 +53,39 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         split = self.tokenizer.pre_tokenizer
         self.by_unit = (isinstance(split, pre_tokenizers.ByteLevel) and not split.add_prefix_space
                         and self.tokenizer.normalizer is None)
-        self.cache: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _word_ids(self, word: str) -> bytes:
-        """Ids of letters with at most a space before them, which are one unit to the vocabulary's model."""
-        written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+        self.units = Known(self._unit)
+        self.after_space = Known(self._piece)
+
+    def _unit(self, unit: str) -> bytes:
+        if unit.removeprefix(" ").isalpha():  # one word, which the vocabulary's model takes as it is
+            written = unit.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        return array("I", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        text = " " + piece
+        return self.units[text] if piece.isalpha() else self.units.join(UNITS.findall(text))
+
+    def _text(self, text: str) -> bytes:
+        lone_spaces = not ("  " in text or " \n" in text or "\n " in text)
+        if lone_spaces and text.replace("\n", "").isprintable():  # so no white space but these two
+            first, *rest = text.split(" ")
+            return self.units.join(UNITS.findall(first)) + self.after_space.join(rest)
+        return self.units.join(UNITS.findall(text))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         texts = [t or "" for t in texts]
         if not self.by_unit:
-            return self._ids(texts)
-        units = [UNITS.findall(t) for t in texts]
-        if len(self.cache) > CACHED_UNITS:
-            self.cache.clear()
-        new = set().union(*units) - self.cache.keys()
-        words = {u for u in new if u.removeprefix(" ").isalpha()}
-        others = list(new - words)
-        self.cache.update((w, self._word_ids(w)) for w in words)
-        self.cache.update(zip(others, self._ids(others)))
-        return [b"".join(map(self.cache.__getitem__, u)) for u in units]
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        for known in (self.units, self.after_space):
+            if len(known) > CACHED_UNITS:
+                known.clear()
+        return [self._text(t) for t in texts]
 
     def ends_sentence(self) -> np.ndarray:
         """For each id, whether its characters end with a full stop, question mark, exclamation mark or newline."""
