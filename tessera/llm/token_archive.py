@@ -77,32 +77,38 @@ class Code:
         self.symbol = np.concatenate([np.repeat(ids, spans), np.zeros(rest, np.int64)]).astype("<u4")
         self.length = np.concatenate([np.repeat(bits, spans), np.ones(rest, np.int64)])
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
-        """The packed codes, first bit highest, and the bit offset of every 256th id."""
-        if not len(ids):
-            return b"", b""
+    def encode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """For each document of ``ids``, its packed codes, first bit highest, and the bit offset of every 256th id."""
+        lengths = np.asarray(lengths, np.int64)
+        ends = np.concatenate([[0], np.cumsum(lengths)])
         bits, codes = self.bits[ids], self.codes[ids]
-        ends = np.cumsum(bits)
-        starts = ends - bits
-        word, over = starts >> 6, (starts & 63) + bits - 64
-        here = np.where(over <= 0, codes << np.maximum(-over, 0).astype(np.uint64),
-                        codes >> np.maximum(over, 0).astype(np.uint64))
-        words = np.zeros(int(ends[-1]) // 64 + 2, np.uint64)
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        words[word[first]] = np.bitwise_or.reduceat(here, first)
-        cut = np.flatnonzero(over > 0)  # at most one code crosses the end of a word
-        words[word[cut] + 1] |= codes[cut] << (64 - over[cut]).astype(np.uint64)
-        return words.astype(">u8").tobytes()[:(int(ends[-1]) + 7) // 8], starts[::STEP].astype("<i8").tobytes()
+        total = np.concatenate([[0], np.cumsum(bits)])
+        sizes = (np.diff(total[ends]) + 7) // 8
+        first_byte = np.concatenate([[0], np.cumsum(sizes)])
+        begin = np.repeat(total[ends[:-1]], lengths)  # bits before each document
+        starts = total[:-1] - begin + np.repeat(8 * first_byte[:-1], lengths)
+        words = np.zeros(int(first_byte[-1]) // 8 + 2, np.uint64)
+        if len(ids):
+            word, over = starts >> 6, (starts & 63) + bits - 64
+            here = np.where(over <= 0, codes << np.maximum(-over, 0).astype(np.uint64),
+                            codes >> np.maximum(over, 0).astype(np.uint64))
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            words[word[first]] = np.bitwise_or.reduceat(here, first)
+            cut = np.flatnonzero(over > 0)  # at most one code crosses the end of a word
+            words[word[cut] + 1] |= codes[cut] << (64 - over[cut]).astype(np.uint64)
+        data, own = words.astype(">u8").tobytes(), (total[:-1] - begin).astype("<i8")
+        return ([data[a:b] for a, b in zip(first_byte, first_byte[1:])],
+                [own[a:b:STEP].tobytes() for a, b in zip(ends, ends[1:])])
 
     def decode(self, payload: bytes, checkpoints: bytes, lengths: list[int]) -> np.ndarray:
         """The ids of a block of documents; one table lookup per step moves all checkpoints on by one id."""
-        data = np.frombuffer(payload + bytes(8), np.uint8).astype(np.uint32)
+        # Runs that end early go on into the zeros behind the payload.
+        data = np.frombuffer(payload + bytes(STEP * self.width // 8 + 8), np.uint8).astype(np.uint32)
         window = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
         at = np.frombuffer(checkpoints, "<i8").copy()
         out = np.empty((len(at), STEP), "<u4")
         for i in range(STEP):
-            byte = np.minimum(at >> 3, len(window) - 1)
-            entry = (window[byte] >> (32 - self.width - (at & 7)).astype(np.uint32)) & ((1 << self.width) - 1)
+            entry = (window[at >> 3] >> (32 - self.width - (at & 7)).astype(np.uint32)) & ((1 << self.width) - 1)
             out[:, i] = self.symbol[entry]
             at += self.length[entry]
         lengths = np.asarray(lengths, np.int64)
@@ -159,12 +165,13 @@ def write_archive(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) -> Non
     def pack(batches):
         code = Code(ids, bits)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, 200):
                 texts = part.column(1).to_pylist()
-                packed = [code.encode(np.frombuffer(t, "<u4")) for t in texts]
+                lengths = [len(t) // 4 for t in texts]
+                payloads, checkpoints = code.encode(np.frombuffer(b"".join(texts), "<u4"), lengths)
                 places = [0 if d is None else bisect.bisect_left(borders, d) for d in part.column(0).to_pylist()]
-                yield pa.record_batch([pa.array(places, pa.int32()), part.column(0), part.column(2), pa.array([len(t) // 4 for t in texts], pa.int64()),
-                                       pa.array([p[1] for p in packed], pa.binary()), pa.array([p[0] for p in packed], pa.binary())],
+                yield pa.record_batch([pa.array(places, pa.int32()), part.column(0), part.column(2), pa.array(lengths, pa.int64()),
+                                       pa.array(checkpoints, pa.binary()), pa.array(payloads, pa.binary())],
                                       ["place", "doc_id", "tie", "n", "checkpoints", "payload"])
 
     def blocks(batches):

@@ -13,7 +13,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A byte-level vocabulary never merges across these units: letters and digits with the space before
 # them, other runs without white space, and white space.
 UNITS = re.compile(rf" ?[^\W_]+(?![\w'])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 1_200_000
 
 
 def _byte_characters() -> dict[int, int]:

@@ -68,7 +68,10 @@ def test_blocks_round_trip(n, kinds):
     ids = (rng.zipf(1.3, n) % kinds).astype("<u4")
     used, counts = np.unique(ids, return_counts=True)
     code = token_archive.Code(used, token_archive.code_lengths(counts))
-    assert (code.decode(*code.encode(ids), [n]) == ids).all()
+    lengths = [n // 3, 0, n - n // 3]
+    payloads, checkpoints = code.encode(ids, lengths)
+    for payload, places, length, at in zip(payloads, checkpoints, lengths, [0, n // 3, n // 3]):
+        assert (code.decode(payload, places, [length]) == ids[at:at + length]).all()
 
 
 def test_archive_returns_every_document_in_order(spark, vocabulary, odd_docs, scratch_dir):
