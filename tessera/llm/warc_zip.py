@@ -132,7 +132,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                         page_id, url, body, digest, first_id = row
                         sha1 = base64.b32encode(bytes.fromhex(digest)).decode()
                         revisit = first_id is not None and page_id != first_id
-                        packer = zlib.compressobj(wbits=31)
+                        packer = zlib.compressobj(level=4, wbits=31)
                         packed = packer.compress(record(page_id, url, body, sha1, first_id, revisit, date)) + packer.flush()
                         member.write(packed)
                         index.append(json.dumps({"url": url, "digest": sha1, "offset": at, "length": len(packed)}))
