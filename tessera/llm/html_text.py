@@ -27,6 +27,7 @@ CONTAINERS = set("html body main article section div header td table tbody tr bl
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figure figcaption caption th".split()) | SKIPPED
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
 SHARE = 0.85
+HOST_PARTS = 32
 
 
 def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
@@ -136,7 +137,10 @@ def extract(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch([*part.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kinds = dict(pages.dtypes)
-    return (named.join(winners, "host", "left").select("page_id", "url", "html", "path")
+    # A host with many pages is dealt over several tasks; its one path goes to each.
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+    everywhere = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return (named.withColumn("part", part).join(everywhere, ["host", "part"], "left").select("page_id", "url", "html", "path")
             .mapInArrow(read, f"page_id {kinds['page_id']}, url string, text string"))
 
 
