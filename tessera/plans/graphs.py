@@ -60,6 +60,34 @@ def follow_suggestions(follows: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("person", "suggestion", "n", F.col("rank").cast("int"))
 
 
+def follow_influence(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """``handle, followers, score``: PageRank over all persons and followed handles; scores sum to 1.
+
+    Those who follow nobody share their score among all. Rounds go on until the scores change by
+    less than ``tolerance`` in all. Only sums come to the driver.
+    """
+    ensure_checkpoint_dir(follows.sparkSession)
+    edges = follow_edges(follows).where(F.col("person") != F.col("friend"))
+    follow_counts = edges.groupBy("person").agg(F.count(F.lit(1)).alias("follows"))
+    links = edges.join(follow_counts, "person").checkpoint()
+    followers = links.groupBy("friend").agg(F.count(F.lit(1)).alias("followers"))
+    handles = (follows.select(F.col("person").alias("handle")).union(links.select("friend")).distinct()
+               .join(followers, F.col("handle") == F.col("friend"), "left")
+               .select("handle", F.coalesce("followers", F.lit(0)).alias("followers")).checkpoint())
+    n = max(1, handles.count())
+    scores, change = handles.withColumn("score", F.lit(1.0 / n)), 1.0
+    while change > tolerance:
+        received = (links.join(scores, links.person == scores.handle).groupBy("friend")
+                    .agg(F.sum(F.col("score") / F.col("follows")).alias("received")))
+        moved = (scores.join(received, F.col("handle") == F.col("friend"), "left")
+                 .select("handle", "followers", F.col("score").alias("before"),
+                         F.coalesce("received", F.lit(0.0)).alias("received")).checkpoint())
+        kept_back = 1.0 - (moved.agg(F.sum("received")).first()[0] or 0.0)
+        after = moved.withColumn("score", (1 - damping) / n + damping * (F.col("received") + kept_back / n))
+        change = after.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        scores = after.select("handle", "followers", "score")
+    return scores
+
 
 # ----------------------------------------------------------- category tree
 
@@ -167,3 +195,7 @@ def run_category_full_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_suggestions(table(spark, data_dir, "follows"))
+
+
+def run_follow_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_influence(table(spark, data_dir, "follows"))

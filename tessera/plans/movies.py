@@ -335,6 +335,29 @@ def rater_retention(ratings: DataFrame) -> DataFrame:
             .select("cohort", "month", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share")))
 
 
+def rating_predictions(ratings: DataFrame, cutoff: int = 1_025_481_600, movie_weight: float = 5.0,
+                       rater_weight: float = 5.0) -> DataFrame:
+    """Each distinct rating from ``cutoff`` on with a ``prediction`` learnt from the earlier ones.
+
+    A prediction is the mean of the earlier ratings, plus how far the movie lies from it, plus how far
+    the rater's ratings lie from those of their movies. The weights count as so many average ratings,
+    so little-known movies and raters stay near the mean; unknown ones add nothing.
+    """
+    known = rated(ratings).select("user_id", "movie_id", "ts", "rating").distinct()
+    earlier, later = known.where(F.col("ts") < cutoff), known.where(F.col("ts") >= cutoff)
+    mean, least, most = earlier.agg(F.avg("rating"), F.min("rating"), F.max("rating")).first()
+
+    def offset(rest, weight: float):
+        return F.sum(rest) / (F.count(F.lit(1)) + weight)
+
+    by_movie = earlier.groupBy("movie_id").agg(offset(F.col("rating") - F.lit(mean), movie_weight).alias("_movie"))
+    by_rater = (earlier.join(by_movie, "movie_id").groupBy("user_id")
+                .agg(offset(F.col("rating") - F.lit(mean) - F.col("_movie"), rater_weight).alias("_rater")))
+    expected = F.lit(mean) + F.coalesce("_movie", F.lit(0.0)) + F.coalesce("_rater", F.lit(0.0))
+    within = F.greatest(F.lit(least), F.least(F.lit(most), expected))
+    return (later.join(by_movie, "movie_id", "left").join(by_rater, "user_id", "left")
+            .select("user_id", "movie_id", "ts", "rating", within.cast("double").alias("prediction")))
+
 
 # ------------------------------------------------------ jobs over a folder
 
@@ -514,3 +537,7 @@ def load_movie_tables(spark: SparkSession, src_dir: str, out_dir: str) -> DataFr
 
 def run_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_movie_tables(spark, data_dir, work_dir(spark, "movie-tables"))
+
+
+def run_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_predictions(table(spark, data_dir, "ratings"))

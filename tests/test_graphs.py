@@ -47,3 +47,18 @@ def test_full_paths_of_deep_trees_beside_cycles(spark):
     got = {r.id: r for r in graphs.category_full_paths(spark.createDataFrame(chain + cycles, TREE)).collect()}
     assert got[40].path == "-".join(f"n{i}" for i in range(1, 41)) and got[40].parent_id == 0
     assert {tuple(r) for i, r in got.items() if i != 40} == set(cycles)
+
+
+def test_follow_influence_solves_its_equations(spark):
+    follows = spark.createDataFrame([("a", "b, c,,a"), ("a", "b"), ("b", "c"), ("c", "a"), ("d", ""), ("e", "c,x")],
+                                    "person string, friends string")
+    rows = {r.handle: r for r in graphs.follow_influence(follows).collect()}
+    edges = {"a": "bc", "b": "c", "c": "a", "d": "", "e": "cx", "x": ""}
+    score = dict.fromkeys(edges, 1 / 6)
+    for _ in range(300):
+        idle = sum(score[h] for h in edges if not edges[h])
+        score = {h: 0.15 / 6 + 0.85 * (idle / 6 + sum(score[u] / len(edges[u]) for u in edges if h in edges[u])) for h in edges}
+    assert rows.keys() == edges.keys()
+    assert all(abs(rows[h].score - score[h]) < 1e-9 for h in edges)
+    assert {h: r.followers for h, r in rows.items()} == {"a": 1, "b": 1, "c": 3, "d": 0, "e": 0, "x": 1}
+    assert graphs.follow_influence(follows.limit(0)).count() == 0

@@ -36,3 +36,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_predictions_beat_the_mean_and_see_no_later_rating(spark, sf001):
+    from pyspark.sql import functions as F
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    cutoff = 1_025_481_600
+    mean = ratings.where(F.col("ts") < cutoff).agg(F.avg("rating")).first()[0]
+    error = lambda guess: F.sqrt(F.avg((F.col("rating") - guess) ** 2))
+    got = movies.rating_predictions(ratings)
+    model, plain = got.agg(error(F.col("prediction")), error(F.lit(mean))).first()
+    assert model < 0.95 * plain
+    changed = ratings.withColumn("rating", F.when(F.col("ts") < cutoff, F.col("rating"))
+                                 .when(F.col("rating").isNotNull(), 1.0))
+    keys = ["user_id", "movie_id", "ts", F.round("prediction", 9)]
+    assert movies.rating_predictions(changed).select(keys).exceptAll(got.select(keys).distinct()).isEmpty()
+    alone = movies.rating_predictions(ratings.where(F.col("ts") >= cutoff))
+    assert alone.where("prediction IS NOT NULL").isEmpty() and not alone.isEmpty()
