@@ -180,7 +180,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
-    return (archives.select("path").repartition("path").mapInArrow(
+    # A fixed number of tasks, as adaptive execution would merge the short list of paths into one.
+    return (archives.select("path").repartition(max(1, archives.count())).mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, "
               "payload_bytes long, payload binary"))
 
