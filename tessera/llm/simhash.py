@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,10 @@ from tessera.llm.storage import stored
 from tessera.llm.tokens import slices
 
 SHINGLE, DISTANCE, SEED = 4, 4, 42
-# Of any four equal bytes of eight, two lie in one of these groups.
-GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
-POSTING_PAIRS = tuple((a, b) for g in GROUPS for i, a in enumerate(g) for b in g[i + 1:])
+# Twenty triples of byte positions, of which any four positions hold at least one. With the positions in groups
+# 0-2, 3-5 and 6-7, a triple lies in one group, or two of it lie in one group and the third in the next.
+GROUPS_OF_TRIPLE = {(0, 0, 0), (1, 1, 1), (0, 0, 1), (1, 1, 2), (0, 2, 2)}
+TRIPLES = tuple(t for t in combinations(range(8), 3) if tuple(i // 3 for i in t) in GROUPS_OF_TRIPLE)
 TILE_ROWS = 2048
 
 
@@ -90,7 +93,7 @@ def links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Edges ``a, b`` that connect all fingerprints ``fp`` within ``distance`` bits, up to 4.
 
     Such a pair shares at least ``8 - distance`` of its eight bytes. Fingerprints are posted under the
-    pairs of bytes of which one must agree; within a posting list the shared bytes of each pair are
+    triples of bytes of which one must agree, so lists stay short for billions of fingerprints; within a posting list the shared bytes of each pair are
     tallied, pairs with enough of them are verified, and of these a spanning forest is kept. A long
     list is cut into parts, and each two parts meet in a task of their own.
     """
@@ -98,7 +101,8 @@ def links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
         raise ValueError("the byte index finds distances of 0 to 4 bits")
     byte = lambda i: F.shiftrightunsigned("fp", 8 * i).bitwiseAND(F.lit(255))
     postings = distinct.select("fp", F.explode(F.array(*[
-        (F.lit(n * 65536) + byte(a) * 256 + byte(b)).cast("int") for n, (a, b) in enumerate(POSTING_PAIRS)])).alias("key"))
+        (F.lit(n << 24) + byte(a) * 65536 + byte(b) * 256 + byte(c)).cast("int")
+        for n, (a, b, c) in enumerate(TRIPLES)])).alias("key"))
     parts = postings.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select(
         "key", F.ceil(F.col("n") / (TILE_ROWS // 2)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
