@@ -164,8 +164,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item; all columns are kept."""
-    found = leaks(docs, benchmark).select(F.col("text_key").alias("_leaked_text")).distinct()
+    """The documents that hold no test item; all columns are kept.
+
+    What leaks is stored first, so that Spark knows its size and, where it is small, moves no document.
+    """
+    found = stored(leaks(docs, benchmark).select(F.col("text_key").alias("_leaked_text")).distinct(), "leaked-texts")
     return docs.join(found, F.xxhash64("text") == F.col("_leaked_text"), "left_anti")
 
 
