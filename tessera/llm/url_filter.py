@@ -44,9 +44,9 @@ def judge(urls: DataFrame, rules=RULES) -> DataFrame:
     URLs with a rule get its verdict and also train the models: one of allowed and one of blocked URLs.
     Each predicts a character from the longest of the contexts of four to no characters that the
     training URLs hold at least four times, with additive smoothing. The score is the mean difference
-    of the log-likelihoods per character. The threshold lies between the
-    scores where the two kinds of training URLs are told apart best. URLs at or above it are allowed, and so are empty ones and, without training URLs
-    of both kinds, all without a rule.
+    of the log-likelihoods per character. The threshold lies between the scores where the two kinds of
+    training URLs are told apart best. URLs at or above it are allowed, and so are empty ones and,
+    without training URLs of both kinds, all without a rule.
     """
     host, path = url_parts(F.col("url"))
     parsed = (urls.select("page_id", "url").withColumn("host", host).withColumn("path", path)
