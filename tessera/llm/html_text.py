@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
 from tessera.llm.tokens import slices
 
 TOKEN = re.compile(
@@ -128,7 +129,9 @@ def extract(pages: DataFrame) -> DataFrame:
 
     votes = (named.select("host", "html").mapInArrow(vote, "host string, path string, chars long")
              .groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("chars").alias("chars")))
-    winners = votes.groupBy("host").agg(F.min_by("path", F.struct(-F.col("pages"), -F.col("chars"), "path")).alias("path"))
+    # Stored, so that Spark knows the size of the table of hosts and moves no page where it is small.
+    winners = stored(votes.groupBy("host").agg(
+        F.min_by("path", F.struct(-F.col("pages"), -F.col("chars"), "path")).alias("path")), "host-paths")
 
     def read(batches):
         for batch in batches:
