@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import Counter
 
@@ -26,25 +27,34 @@ SIDE = re.compile(
     r"recommended|comments?|respond|replies|disqus)(?:$|[\s_-])", re.I)
 CONTAINERS = set("html body main article section div header td table tbody tr blockquote ul ol dl center".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figure figcaption caption th".split()) | SKIPPED
+# Containers that are parts of a text and do not lay a page out; tables do where their cells hold headings.
+INNER = set("blockquote ul ol dl".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
 SHARE = 0.85
 HOST_PARTS = 32
 
 
-def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page in order, each with the path of its containers, without parts beside the article.
+def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
+    """The text blocks of a page in order, without parts beside the article.
 
-    A step of a path is a tag with its first class, whose digits are dropped so that numbered classes
-    agree. Character references are decoded and white space becomes single spaces.
+    Each has the path of the containers that lay the page out around it, and the tag of its heading or paragraph, if any.
+    A path ends at the first list, quotation or table of data; a table whose cells hold headings lays
+    the page out. A step of a path is a tag with its first class, whose digits are dropped so that
+    numbered classes agree. Character references are decoded and white space becomes single spaces.
     """
     page = page or ""
     path: list[tuple[str, str, bool]] = []  # tag, step, whether the element is skipped
-    found, text, hidden, at = [], [], 0, 0
+    found, text, hidden, at, kind = [], [], 0, 0, ""
+    tables = set()  # paths of tables that hold headings
 
     def close():
         if not hidden:
             if line := " ".join(html.unescape("".join(text)).split()):
-                found.append((tuple(s for t, s, _ in path if t in CONTAINERS), line))
+                steps = tuple(s for t, s, _ in path if t in CONTAINERS)
+                found.append((steps, line, kind))
+                if kind in HEADINGS:
+                    tables.update(steps[:i] for i, s in enumerate(steps, 1) if _tag(s) == "table")
             text.clear()
 
     for m in TOKEN.finditer(page):
@@ -56,6 +66,7 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
             text.append(" ")
         if tag in BLOCKS:
             close()
+            kind = tag if (tag == "p" or tag in HEADINGS) and not m[2] else ""
         if not tag or tag in VOID:
             continue
         if m[2]:
@@ -75,40 +86,64 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     if not hidden:
         text.append(page[at:])
         close()
-    return found
+    inner = lambda steps, i: (tag := _tag(steps[i])) in INNER or tag == "table" and steps[:i + 1] not in tables
+    ends = {p: next((i for i in range(len(p)) if inner(p, i)), len(p)) for p in {p for p, _, _ in found}}
+    return [(p[:ends[p]], line, kind) for p, line, kind in found]
 
 
 def _names(attributes: str) -> str:
     return " ".join("".join(x) for x in CLASS.findall(attributes))
 
 
-def own_path(found: list[tuple[tuple[str, ...], str]]) -> str:
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
+def own_path(found: list[tuple[tuple[str, ...], str, str]]) -> str:
     """The deepest path whose containers hold most of a page's text; empty for a page without text.
 
     Every container scores the characters of all blocks in it.
     """
     score: Counter = Counter()
-    for path, line in found:
+    for path, line, _ in found:
         for depth in range(1, len(path) + 1):
             score[path[:depth]] += len(line)
-    enough = SHARE * sum(len(line) for _, line in found)
+    enough = SHARE * sum(len(line) for _, line, _ in found)
     best = max((p for p, n in score.items() if n >= enough), key=lambda p: (len(p), score[p], p), default=())
     return "/".join(best)
 
 
+def widened(steps: tuple[str, ...], found: list[tuple[tuple[str, ...], str, str]]) -> tuple[str, ...]:
+    """The container around ``steps`` that holds the whole article of a page.
+
+    That is the outermost article or main element; without one, the outermost container with text of
+    its own beside the containers in it, where loose text of the body, such as a link to skip the menu,
+    does not count. If no h1 is in there, it is widened to hold the page's h1 too.
+    """
+    kinds = {(path, kind) for path, _, kind in found}
+    end = next((i for i, s in enumerate(steps, 1) if _tag(s) in ("article", "main")), None)
+    if end is None:
+        end = min((len(p) for p, kind in kinds if p == steps[:len(p)] and (kind or p and _tag(p[-1]) not in ("html", "body"))),
+                  default=len(steps))
+    heads = [p for p, kind in kinds if kind == "h1"]
+    if not any(p[:end] == steps[:end] for p in heads):
+        end = min((len(os.path.commonprefix([p, steps[:end]])) for p in heads), default=end)
+    return steps[:end]
+
+
 def main_text(page: str | None, path: str | None) -> str:
-    """The blocks below ``path``, one per line; below the page's own path if it has no text there."""
+    """The blocks of the article around ``path``, one per line; around the page's own path if it has no text there."""
     found = blocks(page)
     for wanted in (path, own_path(found)):
         steps = tuple(wanted.split("/")) if wanted else ()
-        lines = [line for p, line in found if p[:len(steps)] == steps]
-        if lines and wanted is not None:
-            return "\n".join(lines)
+        if wanted is not None and any(p[:len(steps)] == steps for p, _, _ in found):
+            steps = widened(steps, found)
+            return "\n".join(line for p, line, _ in found if p[:len(steps)] == steps)
     return ""
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text``: the main text of each page, taken from the path that most pages of its host chose.
+    """``page_id, url, text``: the main text of each page, around the path that most pages of its host chose.
 
     A null or empty page has an empty text. Pages without a host vote together. Ties between paths go
     to the one with more text, then to the first by name. Each row gives one row, repeated or not.
@@ -122,7 +157,7 @@ def extract(pages: DataFrame) -> DataFrame:
                 votes = []
                 for name, page in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     if found := blocks(page):
-                        votes.append((name, own_path(found), sum(len(line) for _, line in found)))
+                        votes.append((name, own_path(found), sum(len(line) for _, line, _ in found)))
                 columns = list(zip(*votes)) or [(), (), ()]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))],
                                       ["host", "path", "chars"])

@@ -31,6 +31,21 @@ def test_main_text_leaves_out_what_is_beside_the_article(spark):
     assert html_text.extract(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_main_text_keeps_what_stands_around_long_lists_and_tables(spark):
+    items, cells = ("".join(f"<{t}>part {i} of a long text</{t}>" for i in range(40)) for t in ("li", "td"))
+    listed = f"<body><article><h1>Head</h1><p>Intro<ol>{items}</ol></article>"
+    pages = {"list": listed, "again": listed, "prose": "<body><a>skip</a><article><h1>Prose</h1><p>Text<ul><li>one</ul></article>",
+             "table": f"<body><div><h1>Head</h1><table><tr><th>Name<tr>{cells}</table></div><div class=more>links</div>",
+             "inner": f"<body><div><div class=top><h1>Head</h1></div><div class=text><p>{items}</div></div><div class=more>links</div>",
+             "layout": f"<body><table><tr><td class=l>links</td><td class=r><h1>Head</h1><p>{items}</td></tr></table>"}
+    hosts = {"again": "list", "prose": "list"}
+    rows = page_rows([(i, f"http://{hosts.get(k, k)}.example.org/", p) for i, (k, p) in enumerate(pages.items())])
+    got = dict(zip(pages, (r.text.split("\n") for r in html_text.extract(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect())))
+    long = [f"part {i} of a long text" for i in range(40)]
+    assert got == {"list": ["Head", "Intro", *long], "again": ["Head", "Intro", *long], "prose": ["Prose", "Text", "one"],
+                   "table": ["Head", "Name", *long], "inner": ["Head", *long], "layout": ["Head", *long]}
+
+
 def test_url_parts_and_rules(spark):
     cases = {"https://WWW.Example.org/es/A?q=/en/": ("www.example.org", "/es/A", "example.org/es/", "block"),
              "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
