@@ -18,7 +18,11 @@ LEAST_WORDS = 5
 COVERAGE = 0.5
 BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 26
-WORD = re.compile(r"\w+")
+# Letters and vowel signs of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, Tai, kana, Han, Yi.
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u109a-\u109d\u1780-\u17d3\u1950-\u19cf"
+            "\u1a20-\u1a7c\u3005-\u3007\u3041-\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3105-\u312f\u31a0-\u31bf\u31f0-\u31ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua48c\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 
 
 def rolling(words: np.ndarray, length: int) -> np.ndarray:
@@ -35,6 +39,12 @@ def rolling(words: np.ndarray, length: int) -> np.ndarray:
     return runs
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case; each character of a script without spaces is a word."""
+    text = (text or "").lower()
+    return re.findall(r"\w+", text) if text.isascii() else WORD.findall(text)
+
+
 def hashed(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
@@ -69,17 +79,20 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int = LEAST_WORDS) -> list[
 
 
 def _seeds(items: DataFrame, least: int) -> DataFrame:
-    """``item, seed``: each distinct run of ``least`` words of each test item."""
+    """``item, seed, size``: each distinct run of ``least`` words of each test item, or all words of a shorter one."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                runs = [np.unique(rolling(hashed(WORD.findall(t.lower())), least)) for t in part.column(1).to_pylist()]
-                keys = np.repeat(part.column(0).to_numpy(), [len(r) for r in runs])
+                words = [hashed(words_of(t)) for t in part.column(1).to_pylist()]
+                sizes = [min(len(w), least) for w in words]
+                runs = [np.unique(rolling(w, size)) if size else w for w, size in zip(words, sizes)]
+                counts = [len(r) for r in runs]
+                keys = np.repeat(part.column(0).to_numpy(), counts)
                 yield pa.record_batch([pa.array(keys, pa.int64()),
-                                       pa.array(np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64))],
-                                      ["item", "seed"])
+                                       pa.array(np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64)),
+                                       pa.array(np.repeat(np.array(sizes, np.int32), counts))], ["item", "seed", "size"])
 
-    return items.select("item", "text").mapInArrow(run, "item long, seed long")
+    return items.select("item", "text").mapInArrow(run, "item long, seed long, size int")
 
 
 def _places(seeds: np.ndarray) -> list[np.ndarray]:
@@ -104,10 +117,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
     """``doc_id, item_id, coverage`` of each document that holds at least ``coverage`` of a test item's words.
 
     Words are compared without case and punctuation. Passages of ``least`` words or more count, in any
-    order, each word once. Documents and items are joined on shared runs of ``least`` words; a filter
-    of fixed size first drops the runs that no item has. Then each pair is tiled.
+    order, each word once; an item of fewer words counts where a document has all of it in one run. In
+    scripts without spaces each character is a word. Documents and items are joined on shared runs of
+    ``least`` words, or of all words of a short item; a filter of fixed size first drops the runs that
+    no item has. Then each pair is tiled.
 
-    Null texts hold nothing, and items of fewer than ``least`` words are never found. Rows with equal
+    Null texts and items without words hold nothing and are never found. Rows with equal
     ids give one result for each distinct text, marked by ``text_key``, the text's ``xxhash64``.
     """
     spark = docs.sparkSession
@@ -115,6 +130,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
                    .distinct().withColumn("item", F.xxhash64("item_id", "text")), "test-items")
     seeds = stored(_seeds(items, least), "seeds")
     known = spark.sparkContext.broadcast(_filter(seeds))
+    sizes = [r["size"] for r in seeds.select("size").distinct().collect()]  # at most ``least`` of them
 
     def find(batches):
         bits, row = known.value, TaskContext.get().partitionId() << 40
@@ -122,17 +138,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
             for part in slices(batch):
                 found = []
                 for doc, key, text in zip(*(c.to_pylist() for c in part.columns)):
-                    words = hashed(WORD.findall((text or "").lower()))
-                    runs = rolling(words, least)
-                    hit = np.ones(len(runs), bool)
-                    for place in _places(runs):
-                        hit &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    if hit.any():
+                    words = hashed(words_of(text))
+                    inside, shared = np.zeros(len(words), bool), []
+                    for size in sizes:
+                        runs = rolling(words, size)
+                        hit = np.ones(len(runs), bool)
+                        for place in _places(runs):
+                            hit &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        if hit.any():
+                            inside |= np.convolve(hit, np.ones(size, int)) > 0
+                            shared.append(runs[hit])
+                    if shared:
                         # Only the words of such runs matter; a zero parts passages that are not neighbours.
-                        inside = np.convolve(hit, np.ones(least, int)) > 0
                         gap = np.flatnonzero(np.diff(np.flatnonzero(inside)) > 1) + 1
                         passages = np.insert(words[inside], gap, np.uint64(0))
-                        found.append((row, doc, key, np.unique(runs[hit]).view(np.int64), passages.view(np.int64)))
+                        found.append((row, doc, key, np.unique(np.concatenate(shared)).view(np.int64), passages.view(np.int64)))
                         row += 1
                 columns = list(zip(*found)) or [()] * 5
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
@@ -149,9 +169,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
             for part in slices(batch):
                 shares = []
                 for words, text in zip(part.column(3).to_pylist(), part.column(4)):
-                    item = hashed(WORD.findall(words.lower()))
+                    item = hashed(words_of(words))
                     text = text.values.to_numpy().view(np.uint64)
-                    shares.append(sum(t[2] for t in tiles(item, text, least)) / len(item))
+                    shares.append(sum(t[2] for t in tiles(item, text, min(least, len(item)))) / len(item))
                 yield pa.record_batch([*part.columns[:3], pa.array(shares, pa.float64())],
                                       ["doc_id", "text_key", "item_id", "coverage"])
 

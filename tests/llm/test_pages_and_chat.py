@@ -167,6 +167,19 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontamination.leaks(df.limit(0), tests).count() == decontamination.leaks(df, tests.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    """Made-up questions, some of them whole in a document."""
+    items = {1: "Name two primes.", 2: "Why?", 3: "水的沸点是多少度", 4: "東京", 5: "กินข้าวหรือยัง", 6: "?!", 7: "a b c d e f"}
+    docs = {1: "First: name TWO primes, then rest.", 2: "name two odd primes", 3: "请问水的沸点是多少度？谢谢", 4: "東の京", 5: "昨日東京へ行った",
+            6: "ถามว่ากินข้าวหรือยังครับ", 7: "why", 8: "", 9: "so a b c d e f"}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    tests = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = decontamination.leaks(df, tests).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [
+        (1, 1, 1.0), (3, 3, 1.0), (5, 4, 1.0), (6, 5, 1.0), (7, 2, 1.0), (9, 7, 1.0)]
+    assert sorted(r.doc_id for r in decontamination.without_leaks(df, tests).collect()) == [2, 4, 8]
+
+
 def test_quality_is_learnt_and_held_out(spark):
     """Made-up texts: good ones are prose, bad ones shout."""
     rng = np.random.default_rng(7)
