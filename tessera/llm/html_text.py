@@ -26,11 +26,21 @@ SIDE = re.compile(
     r"footer|sidebar|complementary|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|"
     r"recommended|comments?|respond|replies|disqus)(?:$|[\s_-])", re.I)
 CONTAINERS = set("html body main article section div header td table tbody tr blockquote ul ol dl center".split())
-BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figure figcaption caption th".split()) | SKIPPED
+BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figure figcaption caption th thead tfoot".split()) | SKIPPED
 # Containers that are parts of a text and do not lay a page out; tables do where their cells hold headings.
 INNER = set("blockquote ul ol dl".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
+# End tags that HTML lets pages leave out: a start tag ends these open elements, unless one of the others lies between.
+ROWS = set("tbody thead tfoot".split())
+CELLS = set("td th caption".split())
+ITEM_BORDERS = BLOCKS - set("address div p li dt dd".split())
+ENDED = {"li": ({"li"}, ITEM_BORDERS), **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, ITEM_BORDERS)),
+         **dict.fromkeys(("td", "th"), (CELLS, {"table", "tr"})), "tr": (CELLS | {"tr"}, {"table"}),
+         **dict.fromkeys(ROWS, (CELLS | ROWS | {"tr"}, {"table"}))}
+P_ENDS = BLOCKS - CELLS - ROWS - set("html head body title tr button select".split())
+P_BORDERS = CELLS | {"button"}
+HEAD_PARTS = set("html head title meta link base".split())
 SHARE = 0.85
 HOST_PARTS = 32
 
@@ -49,13 +59,24 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
     tables = set()  # paths of tables that hold headings
 
     def close():
-        if not hidden:
-            if line := " ".join(html.unescape("".join(text)).split()):
-                steps = tuple(s for t, s, _ in path if t in CONTAINERS)
-                found.append((steps, line, kind))
-                if kind in HEADINGS:
-                    tables.update(steps[:i] for i, s in enumerate(steps, 1) if _tag(s) == "table")
-            text.clear()
+        if line := " ".join(html.unescape("".join(text)).split()):
+            steps = tuple(s for t, s, _ in path if t in CONTAINERS)
+            found.append((steps, line, kind))
+            if kind in HEADINGS:
+                tables.update(steps[:i] for i, s in enumerate(steps, 1) if _tag(s) == "table")
+        text.clear()
+
+    def end(tags, borders=frozenset()):
+        """End the outermost open element of ``tags`` that lies in no ``borders`` within it, and all in it."""
+        nonlocal hidden
+        keep = len(path)
+        for i in range(len(path) - 1, -1, -1):
+            if path[i][0] in tags:
+                keep = i
+            elif path[i][0] in borders:
+                break
+        hidden -= sum(h for _, _, h in path[keep:])
+        del path[keep:]
 
     for m in TOKEN.finditer(page):
         if not hidden:
@@ -67,25 +88,30 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
         if tag in BLOCKS:
             close()
             kind = tag if (tag == "p" or tag in HEADINGS) and not m[2] else ""
+        if tag and not m[2]:
+            if path and path[-1][0] == "head" and tag not in HEAD_PARTS:
+                end({"head"})
+            if tag in P_ENDS:
+                end({"p"}, P_BORDERS)
+            if tag in ENDED:
+                end(*ENDED[tag])
         if not tag or tag in VOID:
             continue
         if m[2]:
-            open_tags = [t for t, _, _ in path]
-            if tag in open_tags:
-                keep = len(open_tags) - 1 - open_tags[::-1].index(tag)
-                hidden -= sum(h for _, _, h in path[keep:])
-                del path[keep:]
+            if keep := next((i for i in range(len(path), 0, -1) if path[i - 1][0] == tag), 0):
+                hidden -= sum(h for _, _, h in path[keep - 1:])
+                del path[keep - 1:]
             continue
         names = _names(m[4])
         skip = (tag in SKIPPED or tag == "header" and not any(t in ("article", "main") for t, _, _ in path)
                 or tag not in ("html", "body", "article", "main") and bool(SIDE.search(names)))
-        if tag in CONTAINERS or skip:
+        if tag in BLOCKS or skip:
             first = re.sub(r"\d+", "", names.split()[0]) if names else ""
             path.append((tag, f"{tag}.{first}" if first else tag, skip))
             hidden += skip
     if not hidden:
         text.append(page[at:])
-        close()
+    close()
     inner = lambda steps, i: (tag := _tag(steps[i])) in INNER or tag == "table" and steps[:i + 1] not in tables
     ends = {p: next((i for i in range(len(p)) if inner(p, i)), len(p)) for p in {p for p, _, _ in found}}
     return [(p[:ends[p]], line, kind) for p, line, kind in found]

@@ -46,6 +46,17 @@ def test_main_text_keeps_what_stands_around_long_lists_and_tables(spark):
                    "table": ["Head", "Name", *long], "inner": ["Head", *long], "layout": ["Head", *long]}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p class=notice>no<p>One<p>Two", "One\nTwo"), ("<p class=notice>no<hr>One", "One"), ("<p class=ad>no<div>One</div>Two", "One\nTwo"),
+    ("<p>One <span class=ad>no<p>Two", "One\nTwo"), ("<p>One <span class=ad>no</p>Two", "One\nTwo"),
+    ("<ul><li class=ad>no<ul><li>no</ul>no<li>One<li>Two</ul>", "One\nTwo"), ("<dl><dt class=ad>no<dd>One<dt>Two</dl>", "One\nTwo"),
+    ("<table><tr class=ad><td>no<td>no<tr><td class=ad>no<td>One<tbody><tr><td>Two</table>", "One\nTwo"),
+    ("<table><tr><td class=ad>no<table><tr><td>no</table>no<td>One</table>", "One"),
+    ("<head><title>no</title><meta charset=utf-8><body><p>One", "One"), ("<div class=ad><p>no<p>no</div>One", "One")])
+def test_skipped_elements_end_where_their_end_tags_may_be_left_out(page, text):
+    assert "\n".join(line for _, line, _ in html_text.blocks(page)) == text
+
+
 def test_url_parts_and_rules(spark):
     cases = {"https://WWW.Example.org/es/A?q=/en/": ("www.example.org", "/es/A", "example.org/es/", "block"),
              "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
