@@ -17,7 +17,7 @@ from tessera.llm.tokens import slices
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+CLASS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements that never hold an article's text.
 SKIPPED = set("head title nav footer aside form button select dialog menu".split())
 # Names by which sites mark parts that are not the article.
@@ -25,11 +25,20 @@ SIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|"
     r"footer|sidebar|complementary|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|"
     r"recommended|comments?|respond|replies|disqus)(?:$|[\s_-])", re.I)
+# Whole names of such parts within an article, whose own parts may be named after what they tell of.
+SIDE_NAME = re.compile(
+    r"(?:(?:site|page|main|top|left|right|post|article|entry)[_-])?(?:ads?|advert\w*|sponsor(?:ed|s)?|promo|banner|menu|nav|navbar|"
+    r"navigation|breadcrumbs?|footer|sidebar|complementary|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
+    r"shar(?:e|ing)|social|related|recommended|comments?|respond|replies|disqus)"
+    r"(?:[_-](?:left|right|top|bottom|area|articles?|banner|bar|block|box|buttons?|container|form|icons?|inner|links?|list|nav|notice|"
+    r"posts?|shar(?:e|ing)|signup|slot|stories|thread|unit|widget|wrap|wrapper|\d+))*", re.I)
 CONTAINERS = set("html body main article section div header td table tbody tr blockquote ul ol dl center".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figure figcaption caption th thead tfoot".split()) | SKIPPED
 # Containers that are parts of a text and do not lay a page out; tables do where their cells hold headings.
 INNER = set("blockquote ul ol dl".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements whose ids are made from headings.
+TITLED = HEADINGS | set("section a span dt".split())
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
 # End tags that HTML lets pages leave out: a start tag ends these open elements, unless one of the others lies between.
 ROWS = set("tbody thead tfoot".split())
@@ -102,11 +111,13 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
                 hidden -= sum(h for _, _, h in path[keep - 1:])
                 del path[keep - 1:]
             continue
-        names = _names(m[4])
-        skip = (tag in SKIPPED or tag == "header" and not any(t in ("article", "main") for t, _, _ in path)
-                or tag not in ("html", "body", "article", "main") and bool(SIDE.search(names)))
+        named = [(name.lower(), "".join(values)) for name, *values in CLASS.findall(m[4])]
+        within = any(t in ("article", "main") for t, _, _ in path)
+        skip = (tag in SKIPPED or tag == "header" and not within
+                or tag not in ("html", "body", "article", "main") and _beside(tag, named, within))
         if tag in BLOCKS or skip:
-            first = re.sub(r"\d+", "", names.split()[0]) if names else ""
+            names = " ".join(value for _, value in named).split()
+            first = re.sub(r"\d+", "", names[0]) if names else ""
             path.append((tag, f"{tag}.{first}" if first else tag, skip))
             hidden += skip
     if not hidden:
@@ -117,8 +128,13 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
     return [(p[:ends[p]], line, kind) for p, line, kind in found]
 
 
-def _names(attributes: str) -> str:
-    return " ".join("".join(x) for x in CLASS.findall(attributes))
+def _beside(tag: str, named: list[tuple[str, str]], within: bool) -> bool:
+    """Whether its class, id or role marks an element as no part of the article; ``within`` says that it lies in one."""
+    titled = tag in TITLED or any(kind == "class" and "section" in value.split() for kind, value in named)
+    names = " ".join(value for kind, value in named if not (titled and kind == "id"))
+    if within or tag in HEADINGS:
+        return any(map(SIDE_NAME.fullmatch, names.split()))
+    return bool(SIDE.search(names))
 
 
 def _tag(step: str) -> str:

@@ -57,6 +57,17 @@ def test_skipped_elements_end_where_their_end_tags_may_be_left_out(page, text):
     assert "\n".join(line for _, line, _ in html_text.blocks(page)) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><header class='entry-header'><h1>Head</h1></header><h2 id='social-media'>One</h2>Two</article>", "Head\nOne\nTwo"),
+    ("<main><section id=related-work><h2>One</h2></section><section id=comments>Two</section></main>", "One\nTwo"),
+    ("<article><div class='social-history'>One</div><div class=section id=menu>Two</div><p data-id=share>Three</article>", "One\nTwo\nThree"),
+    ("<div><h2 id=related class=section-header>One</h2><p>Two</div>", "One\nTwo"),
+    ("<article>One<div class='x related-posts'>no</div><div id=comments>no</div><div class=share-buttons>no</div></article>", "One"),
+    ("<div class=site-header>no</div><div id=main-menu-2>no</div><h3 class=related>no</h3>One", "One")])
+def test_parts_named_after_their_headings_are_kept(page, text):
+    assert "\n".join(line for _, line, _ in html_text.blocks(page)) == text
+
+
 def test_url_parts_and_rules(spark):
     cases = {"https://WWW.Example.org/es/A?q=/en/": ("www.example.org", "/es/A", "example.org/es/", "block"),
              "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
