@@ -229,17 +229,18 @@ def without_repeats(docs: DataFrame, span: int = SPAN, id_column: str = "doc_id"
     if span < 8:
         raise ValueError("a repeated string has at least eight bytes")
     # Rows with one id are told apart by the checksum of their text.
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    texts = texts.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.crc32("text").alias("tie"), "text")
-    long_enough = texts.where(F.length("text") >= span).select("doc", "tie", "text")
+    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"),
+                        F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
+    texts = texts.select("doc", F.crc32("text").alias("tie"), "text")
 
     by_trigger = Window.partitionBy("trigger")
-    parse = (_parse(long_enough, span).repartition("trigger").sortWithinPartitions("trigger", "phrase")
+    parse = (_parse(texts.where(F.length("text") >= span), span).repartition("trigger").sortWithinPartitions("trigger", "phrase")
              .withColumn("first", F.min("doc").over(Window.partitionBy("trigger", "phrase")))
              .withColumn("others", F.min("phrase").over(by_trigger) != F.max("phrase").over(by_trigger))
              .withColumn("copy", F.col("phrase").isNull() | (F.col("doc") > F.col("first"))))
     spans = stored(parse.where("copy or others").select("doc", "place", "n", "trigger", "copy"), "repeated-phrases")
-    unsure = long_enough.join(_grouped(spans.where("not copy")), ["doc", "tie"])
+    # Both joins move the same columns of all texts, so that Spark shuffles them once.
+    unsure = texts.join(_grouped(spans.where("not copy")), ["doc", "tie"])
     found = spans.where("copy").drop("copy").unionByName(_shared(_dictionary(unsure, span), span))
 
     def cut(batches):
@@ -262,7 +263,7 @@ def without_repeats(docs: DataFrame, span: int = SPAN, id_column: str = "doc_id"
                 yield pa.record_batch([part.column(0), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                                        pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
-    return (texts.join(_grouped(found), ["doc", "tie"], "left").select("doc_id", "text", "spans")
+    return (texts.join(_grouped(found), ["doc", "tie"], "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "spans")
             .mapInArrow(cut, "doc_id long, removed array<struct<start: long, stop: long>>, kept binary"))
 
 
