@@ -90,7 +90,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, id_
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        words = encoder(tokenizer)
+        with encoder(tokenizer) as words:
+            yield from planned(batches, words)
+
+    def planned(batches, words):
         ends_sentence = words.ends_sentence()
         sequence = TaskContext.get().partitionId() << 36
 

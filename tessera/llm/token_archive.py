@@ -26,6 +26,7 @@ from tessera.llm.tokens import encoder, slices
 from tessera.session import work_dir
 
 MAX_BITS = 20
+LENGTH_BITS = 5
 BLOCK_IDS = 1 << 18
 STEP = 256
 BLOCKS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("start", pa.int64()),
@@ -71,34 +72,35 @@ class Code:
         spans = 1 << (self.width - bits)  # table entries that start with each code
         codes = (np.cumsum(spans) - spans) >> (self.width - bits)
         size = int(ids.max(initial=0)) + 1
-        self.bits, self.codes = np.zeros(size, np.int64), np.zeros(size, np.uint64)
+        self.bits, self.codes = np.zeros(size, np.uint8), np.zeros(size, np.uint64)
         self.bits[ids], self.codes[ids] = bits, codes.astype(np.uint64)
+        # One number for each window of bits: the id and, in the lowest bits, the length of its code.
         rest = (1 << self.width) - int(spans.sum())
-        self.symbol = np.concatenate([np.repeat(ids, spans), np.zeros(rest, np.int64)]).astype("<u4")
-        self.length = np.concatenate([np.repeat(bits, spans), np.ones(rest, np.int64)])
+        self.entry = np.append(np.repeat(ids << LENGTH_BITS | bits, spans), np.ones(rest, np.int64)).astype(
+            np.uint32 if size << LENGTH_BITS < 1 << 32 else np.uint64)
 
     def encode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], list[bytes]]:
         """For each document of ``ids``, its packed codes, first bit highest, and the bit offset of every 256th id."""
         lengths = np.asarray(lengths, np.int64)
         ends = np.concatenate([[0], np.cumsum(lengths)])
         bits, codes = self.bits[ids], self.codes[ids]
-        total = np.concatenate([[0], np.cumsum(bits)])
-        sizes = (np.diff(total[ends]) + 7) // 8
-        first_byte = np.concatenate([[0], np.cumsum(sizes)])
-        begin = np.repeat(total[ends[:-1]], lengths)  # bits before each document
-        starts = total[:-1] - begin + np.repeat(8 * first_byte[:-1], lengths)
+        stop = np.cumsum(bits, dtype=np.int64)  # the bit behind each code
+        total = np.append(0, stop)[ends]
+        first_byte = np.concatenate([[0], np.cumsum((np.diff(total) + 7) // 8)])
+        stop += np.repeat(8 * first_byte[:-1] - total[:-1], lengths)
         words = np.zeros(int(first_byte[-1]) // 8 + 2, np.uint64)
         if len(ids):
-            word, over = starts >> 6, (starts & 63) + bits - 64
-            here = np.where(over <= 0, codes << np.maximum(-over, 0).astype(np.uint64),
-                            codes >> np.maximum(over, 0).astype(np.uint64))
+            word, shift = (stop - 1) >> 6, (-stop & 63).astype(np.uint64)
             first = np.flatnonzero(np.diff(word, prepend=-1))
-            words[word[first]] = np.bitwise_or.reduceat(here, first)
-            cut = np.flatnonzero(over > 0)  # at most one code crosses the end of a word
-            words[word[cut] + 1] |= codes[cut] << (64 - over[cut]).astype(np.uint64)
-        data, own = words.astype(">u8").tobytes(), (total[:-1] - begin).astype("<i8")
-        return ([data[a:b] for a, b in zip(first_byte, first_byte[1:])],
-                [own[a:b:STEP].tobytes() for a, b in zip(ends, ends[1:])])
+            words[word[first]] = np.bitwise_or.reduceat(codes << shift, first)
+            cut = first[(stop[first] - bits[first]) >> 6 < word[first]]  # only the first code that ends in a word can begin before it
+            words[word[cut] - 1] |= codes[cut] >> (np.uint64(64) - shift[cut])
+        data = words.astype(">u8").tobytes()
+        steps = -(-lengths // STEP)
+        marks = np.repeat(ends[:-1] - STEP * (np.cumsum(steps) - steps), steps) + STEP * np.arange(steps.sum())
+        own = (stop[marks] - bits[marks] - np.repeat(8 * first_byte[:-1], steps)).astype("<i8")
+        last = np.concatenate([[0], np.cumsum(steps)])
+        return ([data[a:b] for a, b in zip(first_byte, first_byte[1:])], [own[a:b].tobytes() for a, b in zip(last, last[1:])])
 
     def decode(self, payload: bytes, checkpoints: bytes, lengths: list[int]) -> np.ndarray:
         """The ids of a block of documents; one table lookup per step moves all checkpoints on by one id."""
@@ -108,9 +110,9 @@ class Code:
         at = np.frombuffer(checkpoints, "<i8").copy()
         out = np.empty((len(at), STEP), "<u4")
         for i in range(STEP):
-            entry = (window[at >> 3] >> (32 - self.width - (at & 7)).astype(np.uint32)) & ((1 << self.width) - 1)
-            out[:, i] = self.symbol[entry]
-            at += self.length[entry]
+            entry = self.entry[(window[at >> 3] >> (32 - self.width - (at & 7)).astype(np.uint32)) & ((1 << self.width) - 1)]
+            out[:, i] = entry >> LENGTH_BITS
+            at += entry & ((1 << LENGTH_BITS) - 1)
         lengths = np.asarray(lengths, np.int64)
         runs = -(-lengths // STEP)
         held = np.full(len(at), STEP)
@@ -120,21 +122,32 @@ class Code:
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id",
               text_column: str = "text") -> DataFrame:
-    """``doc_id, ids``: each whole text's ids and the end id, as little-endian unsigned 32-bit integers."""
+    """``doc_id, ids, counts``: each whole text's ids and the end id, as little-endian unsigned 32-bit integers.
+
+    Each task adds a row that has only ``counts``: how often it saw each id, as 64-bit integers.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        for batch in batches:
-            for part in slices(batch):
-                ids = encoder(tokenizer).encode(part.column(1).to_pylist())
-                yield pa.record_batch([part.column(0), pa.array([i + end for i in ids], pa.binary())],
-                                      ["doc_id", "ids"])
-
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, "doc_id long, ids binary")
+        total = np.zeros(0, np.int64)
+        with encoder(tokenizer) as words:
+            for batch in batches:
+                for part in slices(batch):
+                    ids = [i + end for i in words.encode(part.column(1).to_pylist())]
+                    here = np.bincount(np.frombuffer(b"".join(ids), "<u4"))
+                    if len(here) > len(total):
+                        here, total = total, here
+                    total[:len(here)] += here
+                    yield pa.record_batch([part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())],
+                                          ["doc_id", "ids", "counts"])
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.astype("<i8").tobytes()], pa.binary())],
+                              ["doc_id", "ids", "counts"])
+
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, "doc_id long, ids binary, counts binary")
 
 
 def write_archive(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) -> None:
-    """Write ``doc_id, ids`` rows as an archive in ascending order of ``doc_id``.
+    """Write the rows of ``tokenised`` as an archive in ascending order of ``doc_id``.
 
     Null document ids come first. Rows that share an id follow each other in the order of a hash of
     their ids. Ids must lie below the size of a vocabulary, as tables are indexed by them.
@@ -142,22 +155,19 @@ def write_archive(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) -> Non
     spark = tokens.sparkSession
 
     def count(batches):
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                here = np.bincount(np.frombuffer(b"".join(part.column(0).to_pylist()), "<u4"))
-                if len(here) > len(total):
-                    here, total = total, here.astype(np.int64)
-                total[:len(here)] += here
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+            for seen in batch.column(0).to_pylist():
+                total = np.frombuffer(seen, "<i8")
+                used = np.flatnonzero(total)
+                yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
     # One row per id of the vocabulary.
-    counts = (tokens.select("ids").mapInArrow(count, "id long, n long")
+    counts = (tokens.where("counts IS NOT NULL").select("counts").mapInArrow(count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas())
     ids, bits = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64), max_bits)
     spark.createDataFrame(list(zip(ids.tolist(), bits.tolist())), "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
 
+    tokens = tokens.where("counts IS NULL")
     # Borders between parts, found from the document ids alone.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     borders = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [1.0])).first()[0] or []

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import os
 import re
 from array import array
 
@@ -13,7 +15,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A byte-level vocabulary never merges across these units: letters and digits with the space before
 # them, other runs without white space, and white space.
 UNITS = re.compile(rf" ?[^\W_]+(?![\w'])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_UNITS = 1_200_000
+CACHED_BYTES = 128 << 20  # of each of a worker's two caches, about
+CLOSING = tuple(".,;:!?)")
+ENTRY_BYTES = 180  # what an entry takes beside its text and ids
 
 
 def _byte_characters() -> dict[int, int]:
@@ -27,50 +31,68 @@ BYTE_CHARACTERS = _byte_characters()
 
 
 class Known(dict):
-    """Ids of texts seen before; others are encoded when they are asked for."""
+    """Ids of texts seen before; others are encoded when they are asked for. It starts anew when it is full."""
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.held = encode, 0
 
     def __missing__(self, text: str) -> bytes:
-        ids = self[text] = self.encode(text)
+        ids = self.encode(text)
+        if self.held > CACHED_BYTES:
+            self.forget()
+        self.held += len(text) + len(ids) + ENTRY_BYTES
+        self[text] = ids
         return ids
 
     def join(self, texts: list[str]) -> bytes:
         return b"".join(map(self.__getitem__, texts))
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
 
 class Encoder:
-    """Encodes texts with a vocabulary file of the ``tokenizers`` library, special strings as plain text.
+    """Encodes texts with a vocabulary file of the ``tokenizers`` library.
 
     For byte-level vocabularies the text is encoded piece by piece and known pieces are looked up,
-    which gives the same ids as encoding it at once. Any other vocabulary encodes each text at once.
+    which gives the same ids as encoding it at once. Any other vocabulary encodes each text at once,
+    and so is a text that holds one of the vocabulary's special strings.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         split = self.tokenizer.pre_tokenizer
         self.by_unit = (isinstance(split, pre_tokenizers.ByteLevel) and not split.add_prefix_space
                         and self.tokenizer.normalizer is None)
         self.units = Known(self._unit)
         self.after_space = Known(self._piece)
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _unit(self, unit: str) -> bytes:
         if unit.removeprefix(" ").isalpha():  # one word, which the vocabulary's model takes as it is
             written = unit.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-        return array("I", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
+        return self._whole(unit)
 
     def _piece(self, piece: str) -> bytes:
         text = " " + piece
-        return self.units[text] if piece.isalpha() else self.units.join(UNITS.findall(text))
+        if piece.isalpha():
+            return self._unit(text)
+        if piece[-1:] in CLOSING and piece[:-1].isalpha():
+            return self.after_space[piece[:-1]] + self.units[piece[-1]]
+        return self.units.join(UNITS.findall(text))
 
     def _text(self, text: str) -> bytes:
+        if any(special in text for special in self.added):
+            return self._whole(text)
         lone_spaces = not ("  " in text or " \n" in text or "\n " in text)
         if lone_spaces and text.replace("\n", "").isprintable():  # so no white space but these two
             first, *rest = text.split(" ")
@@ -82,9 +104,6 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_unit:
             return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        for known in (self.units, self.after_space):
-            if len(known) > CACHED_UNITS:
-                known.clear()
         return [self._text(t) for t in texts]
 
     def ends_sentence(self) -> np.ndarray:
@@ -97,14 +116,22 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """One encoder per vocabulary and Python worker."""
-    import os
-
+def _encoder(path: str) -> Encoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 
+@contextlib.contextmanager
+def encoder(path: str):
+    """The Python worker's encoder for a vocabulary. What it has cached is freed when the task ends."""
+    words = _encoder(path)
+    try:
+        yield words
+    finally:
+        words.units.forget()
+        words.after_space.forget()
+
+
 def slices(batch, rows: int = 500):
     """Parts of an Arrow batch, so that few whole texts are unpacked at a time."""
     for at in range(0, batch.num_rows, rows):

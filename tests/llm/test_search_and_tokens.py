@@ -29,7 +29,6 @@ def odd_docs(spark):
 
 def expected_ids(vocabulary, rows, end):
     t = Tokenizer.from_file(vocabulary)
-    t.encode_special_tokens = True
     return [(r.doc_id, t.encode(r.text or "", add_special_tokens=False).ids + [end]) for r in rows]
 
 
@@ -52,6 +51,13 @@ def test_units_encode_like_whole_texts_for_any_mix_of_characters(vocabulary):
     assert [np.frombuffer(g, "<u4").tolist() for g in words.encode(texts)] == [e.ids for e in whole]
 
 
+def test_special_strings_and_full_caches_change_no_id(vocabulary, monkeypatch):
+    monkeypatch.setattr("tessera.llm.tokens.CACHED_BYTES", 1000)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>.", "<|endoftext |>", "word, (word) word. word! été; a.b ,"] * 30
+    plain = Tokenizer.from_file(vocabulary)
+    assert [np.frombuffer(g, "<u4").tolist() for g in Encoder(vocabulary).encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_code_lengths_are_limited_and_optimal():
     fibonacci = np.array([1, 1, 2, 3, 5, 8, 13, 21])
     assert sorted(token_archive.code_lengths(fibonacci, 20)) == [1, 2, 3, 4, 5, 6, 7, 7]
