@@ -88,7 +88,9 @@ class Encoder:
             return self._unit(text)
         if piece[-1:] in CLOSING and piece[:-1].isalpha():
             return self.after_space[piece[:-1]] + self.units[piece[-1]]
-        return self.units.join(UNITS.findall(text))
+        first, *rest = UNITS.findall(text)
+        known = self.after_space[first[1:]] if first[1:].isalpha() else self.units[first]  # words are kept without their space
+        return known + self.units.join(rest)
 
     def _text(self, text: str) -> bytes:
         if any(special in text for special in self.added):
