@@ -23,10 +23,11 @@ def perspectives(turns: DataFrame, system: str = SYSTEM, part_turns: int = PART_
 
     Turns are in order of ``turn``, equal ones in order of speaker and text, null first. A null text is
     empty. A null speaker is a user without a name and has no perspective; a dialogue without
-    speakers gives no row. Marks of the format inside a text are taken out.
+    speakers gives no row. Marks of the format inside a text or name are taken out. Any ``<|`` that is then left
+    is parted by a space, so that no new mark can arise, and a name stands on one line.
     """
-    plain = turns.select("conv_id", "turn", "role", F.regexp_replace(
-        F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "").alias("text"))
+    unmarked = lambda text: F.replace(F.regexp_replace(text, r"<\|im_(start|end)\|>", ""), F.lit("<|"), F.lit("< |"))
+    plain = turns.select("conv_id", "turn", "role", unmarked(F.coalesce("text", F.lit(""))).alias("text"))
     numbered = group_row_number(plain, ["conv_id"], ["turn", "role", "text"], out_col="place")
     parts = (numbered.groupBy("conv_id", F.floor((F.col("place") - 1) / part_turns).cast("int").alias("part"))
              .agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns")))
@@ -36,7 +37,7 @@ def perspectives(turns: DataFrame, system: str = SYSTEM, part_turns: int = PART_
 
     def header(role: Column) -> Column:
         name = (F.when(role == F.col("assistant"), "assistant").when(role == system, system)
-                .when(role.isNull(), "user").otherwise(F.concat(F.lit("user name="), role)))
+                .when(role.isNull(), "user").otherwise(F.concat(F.lit("user name="), F.regexp_replace(unmarked(role), r"\s+", " "))))
         return F.concat(F.lit(START), name, F.lit("\n"))
 
     said = F.transform("turns", lambda t: F.struct(

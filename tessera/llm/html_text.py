@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import html
 import os
 import re
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 from tessera.llm.tokens import slices
 
+# What is left open ends with the page, as in browsers, so that no part of a page is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
+# Some sites put the whole page into a form: what holds an article, and where forms end.
+FORM_PARTS = re.compile(r"<(?:article|main|h1)\b|(</form\b)", re.I)
 CLASS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements that never hold an article's text.
 SKIPPED = set("head title nav footer aside form button select dialog menu".split())
@@ -49,8 +53,10 @@ ENDED = {"li": ({"li"}, ITEM_BORDERS), **dict.fromkeys(("dt", "dd"), ({"dt", "dd
          **dict.fromkeys(ROWS, (CELLS | ROWS | {"tr"}, {"table"}))}
 P_ENDS = BLOCKS - CELLS - ROWS - set("html head body title tr button select".split())
 P_BORDERS = CELLS | {"button"}
+COMMENTS = re.compile(r"(?:^|[_-])comments\Z", re.I)
 HEAD_PARTS = set("html head title meta link base".split())
 SHARE = 0.85
+DEPTH = 512  # elements below that many others count as being in the last of these, as in browsers
 HOST_PARTS = 32
 
 
@@ -66,10 +72,13 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
     path: list[tuple[str, str, bool]] = []  # tag, step, whether the element is skipped
     found, text, hidden, at, kind = [], [], 0, 0, ""
     tables = set()  # paths of tables that hold headings
+    opened: Counter = Counter()  # open elements by tag
+    articles = 0
+    form_parts = [(m.start(), not m[1]) for m in FORM_PARTS.finditer(page)] if re.search("<form", page, re.I) else []
 
     def close():
         if line := " ".join(html.unescape("".join(text)).split()):
-            steps = tuple(s for t, s, _ in path if t in CONTAINERS)
+            steps = tuple(s for t, s, _ in path[:DEPTH] if t in CONTAINERS)
             found.append((steps, line, kind))
             if kind in HEADINGS:
                 tables.update(steps[:i] for i, s in enumerate(steps, 1) if _tag(s) == "table")
@@ -77,14 +86,20 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
 
     def end(tags, borders=frozenset()):
         """End the outermost open element of ``tags`` that lies in no ``borders`` within it, and all in it."""
-        nonlocal hidden
+        if not any(opened[tag] for tag in tags):
+            return
         keep = len(path)
         for i in range(len(path) - 1, -1, -1):
             if path[i][0] in tags:
                 keep = i
             elif path[i][0] in borders:
                 break
+        leave(keep)
+
+    def leave(keep: int):
+        nonlocal hidden
         hidden -= sum(h for _, _, h in path[keep:])
+        opened.subtract(t for t, _, _ in path[keep:])
         del path[keep:]
 
     for m in TOKEN.finditer(page):
@@ -107,19 +122,26 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
         if not tag or tag in VOID:
             continue
         if m[2]:
-            if keep := next((i for i in range(len(path), 0, -1) if path[i - 1][0] == tag), 0):
-                hidden -= sum(h for _, _, h in path[keep - 1:])
-                del path[keep - 1:]
+            if opened[tag]:
+                leave(next(i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag))
             continue
         named = [(name.lower(), "".join(values)) for name, *values in CLASS.findall(m[4])]
-        within = any(t in ("article", "main") for t, _, _ in path)
-        skip = (tag in SKIPPED or tag == "header" and not within
-                or tag not in ("html", "body", "article", "main") and _beside(tag, named, within))
+        within = opened["article"] + opened["main"] > 0
+        if tag == "form":
+            part = bisect.bisect(form_parts, (m.end(),))
+            skip = part == len(form_parts) or not form_parts[part][1]
+        elif tag == "article":  # comments are articles too, in the first one or behind it
+            skip = articles > 0 and _beside(tag, named, True)
+            articles += 1
+        else:
+            skip = (tag in SKIPPED or tag == "header" and not within
+                    or tag not in ("html", "body", "main") and _beside(tag, named, within))
         if tag in BLOCKS or skip:
             names = " ".join(value for _, value in named).split()
             first = re.sub(r"\d+", "", names[0]) if names else ""
             path.append((tag, f"{tag}.{first}" if first else tag, skip))
             hidden += skip
+            opened[tag] += 1
     if not hidden:
         text.append(page[at:])
     close()
@@ -133,7 +155,7 @@ def _beside(tag: str, named: list[tuple[str, str]], within: bool) -> bool:
     titled = tag in TITLED or any(kind == "class" and "section" in value.split() for kind, value in named)
     names = " ".join(value for kind, value in named if not (titled and kind == "id"))
     if within or tag in HEADINGS:
-        return any(map(SIDE_NAME.fullmatch, names.split()))
+        return any(SIDE_NAME.fullmatch(name) or COMMENTS.search(name) for name in names.split())
     return bool(SIDE.search(names))
 
 
@@ -146,10 +168,12 @@ def own_path(found: list[tuple[tuple[str, ...], str, str]]) -> str:
 
     Every container scores the characters of all blocks in it.
     """
-    score: Counter = Counter()
+    score, own = Counter(), Counter()
     for path, line, _ in found:
+        own[path] += len(line)
+    for path, n in own.items():
         for depth in range(1, len(path) + 1):
-            score[path[:depth]] += len(line)
+            score[path[:depth]] += n
     enough = SHARE * sum(len(line) for _, line, _ in found)
     best = max((p for p, n in score.items() if n >= enough), key=lambda p: (len(p), score[p], p), default=())
     return "/".join(best)

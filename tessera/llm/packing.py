@@ -20,11 +20,10 @@ SPACING = 24
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, `offset` long, ids binary")
 
 
-def candidates(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray, spacing: int = SPACING,
-               ) -> tuple[np.ndarray, np.ndarray]:
+def candidates(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Places where a stream may be cut, in order, with their penalties.
 
-    These are the ends of documents and sentences, and within longer sentences every ``spacing`` ids.
+    These are the ends of documents and sentences. Only a sentence that is longer than a window can be cut inside.
     """
     penalty = np.full(len(ids) + 1, -1, np.int64)
     sentence = np.flatnonzero(ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]) + 1
@@ -32,7 +31,8 @@ def candidates(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray, spa
     penalty[0] = DOCUMENT
     penalty[ends] = DOCUMENT
     known = np.flatnonzero(penalty >= 0)
-    extra = (np.diff(known) - 1) // spacing
+    size, spacing = np.diff(known), min(SPACING, window)
+    extra = np.where(size > window, (size - 1) // spacing, 0)
     steps = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
     penalty[np.repeat(known[:-1], extra) + spacing * steps] = WORD
     places = np.flatnonzero(penalty >= 0)
@@ -101,7 +101,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, id_
             lengths = np.array([len(t) // 4 for t in texts])
             data, ends = b"".join(texts), np.cumsum(lengths)
             ids = np.frombuffer(data, "<u4")
-            places, penalties = candidates(ids, ends, ends_sentence, min(SPACING, window))
+            places, penalties = candidates(ids, ends, ends_sentence, window)
             borders = np.array(cuts(places.tolist(), penalties.tolist(), window))
             starts = np.union1d(borders[:-1], ends - lengths)
             stops = np.append(starts[1:], ends[-1])

@@ -137,6 +137,24 @@ def test_packing_keeps_every_id_once_without_gaps(vocabulary, odd_docs):
     assert packing.pack(odd_docs.limit(0), vocabulary, 1).count() == 0
 
 
+def test_only_sentences_longer_than_a_window_are_cut_inside(spark, vocabulary):
+    rng = np.random.default_rng(4)
+    said = lambda n: " ".join(rng.choice(["red", "green", "blue"], n)) + "."
+    texts = [" ".join(said(int(n)) for n in rng.choice([3, 12, 40, 90], 30)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ends = Encoder(vocabulary).ends_sentence()
+    whole = dict(expected_ids(vocabulary, docs.collect(), 1))
+    inside = 0
+    for p in packing.pack(docs, vocabulary, 1, window=64).filter("start > 0").collect():
+        ids = np.array(whole[p.doc_id])
+        borders = np.concatenate([[0], np.flatnonzero(ends[ids]) + 1, [len(ids)]])
+        if p.start not in borders:
+            at = np.searchsorted(borders, p.start)
+            inside += 1
+            assert borders[at] - borders[at - 1] > 64
+    assert inside > 0
+
+
 def brute_top_k(rows, asked, k, scale=1024):
     usable = {}
     for i, v in rows:
