@@ -16,9 +16,13 @@ The delete rule is bracket matching: walk a cell's events in version order
 newest pushed put. With ``+1`` for a put and ``-1`` for a delete, the stack
 height after event i is ``h_i = S_i - min(0, min_{j<=i} S_j)`` (S the running
 sum; unmatched deletes are absorbed by the running minimum), and the put at i
-survives exactly when the height never drops below ``h_i`` afterwards. Running
-sums, running minima and suffix minima are window aggregates, so the whole
-log resolves in one sort per cell partition, with no per-cell Python.
+survives exactly when the height never drops below ``h_i`` afterwards.
+
+A cell may hold a large share of the log, so its history is cut into periods,
+which many tasks resolve. For the others a period comes down to two numbers, its
+sum and the lowest sum within it: from these follow the height at which it begins
+and the lowest height after it. Sums and minima are window aggregates, with no
+per-cell Python.
 
 All reads below start from :func:`current_cells`, and Catalyst pushes filters
 on ``row_key`` below the windows into the Parquet scan.
@@ -38,29 +42,39 @@ from tessera.sources.tables import table
 
 CELL = ["row_key", "family", "qualifier"]
 OUT = ["row_key", "family", "qualifier", "version", "value"]
+PERIOD_MS = 86_400_000
+
 
+def remaining_puts(log: DataFrame, period: int = PERIOD_MS) -> DataFrame:
+    """Every put version that survives the deletes: ``row_key, family, qualifier, version, value``.
 
-def remaining_puts(log: DataFrame) -> DataFrame:
-    """Every put version that survives the deletes: ``row_key, family, qualifier, version, value``."""
-    # Rows of one key meet once; every later step groups by the key or by more and stays in place.
+    ``period`` is the span of versions that one task resolves of one cell. Cell keys are never null.
+    """
     put, delete = F.col("kind") == "Put", F.col("kind") == "Delete"
-    versions = (log.where(put | delete).select(*CELL, "version", "kind", "value").repartition("row_key")
-                .groupBy(*CELL, "version").agg(
-                    F.max(F.when(put, F.col("value"))).alias("value"),
-                    F.filter(F.array(F.max(F.when(delete, -1)), F.max(F.when(put, 1))),
-                             lambda x: x.isNotNull()).alias("_steps")))
-    events = versions.select(*CELL, "version", "value", F.explode("_steps").alias("_step"))
-    # Deletes sort before puts of the same version: they only remove older puts.
-    order = Window.partitionBy(*CELL).orderBy("version", "_step")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    running = F.sum("_step").over(upto)
-    floor = F.least(F.lit(0), F.min(F.col("_sum")).over(upto))
-    heights = (events.withColumn("_sum", running)
-               .withColumn("_height", F.col("_sum") - floor)
-               .withColumn("_lowest_after", F.min("_height").over(after)))
-    kept = heights.where((F.col("_step") == 1) & (F.col("_lowest_after") >= F.col("_height")))
-    return kept.select(*OUT)
+    part = [*CELL, "_period"]
+    # Never null, so that the join below checks nothing on one side alone and Spark shuffles the log once for both.
+    start = F.coalesce(F.col("version") - F.pmod("version", F.lit(period)), F.lit(0))
+    versions = (log.where(put | delete).select(*CELL, start.alias("_period"), "version", "kind", "value").repartition(*part)
+                .groupBy(*part, "version").agg(F.max(F.when(put, F.struct("value"))).alias("_put"), F.bool_or(delete).alias("_deleted")))
+    # Deletes come before puts of the same version: they only remove older puts.
+    steps = F.filter(F.array(F.when(F.col("_deleted"), -1), F.when(F.col("_put").isNotNull(), 1)), lambda x: x.isNotNull())
+    order = Window.partitionBy(*part).orderBy("version", "_step")
+    upto, after = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+    events = (versions.select(*part, "version", "_put.value", F.explode(steps).alias("_step"))
+              .withColumn("_sum", F.sum("_step").over(upto)).withColumn("_lowest", F.min("_sum").over(upto)))
+
+    in_cell = Window.partitionBy(*CELL).orderBy("_period")
+    before, later = in_cell.rowsBetween(Window.unboundedPreceding, -1), in_cell.rowsBetween(1, Window.unboundedFollowing)
+    height = F.greatest(F.lit(0), F.col("_base") - F.col("_floor") + F.col("_low"))
+    periods = (events.groupBy(*part).agg(F.sum("_step").alias("_total"), F.min("_lowest").alias("_low"))
+               .withColumn("_base", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+               .withColumn("_floor", F.least(F.lit(0), F.min(F.col("_base") + F.col("_low")).over(before)))
+               .select(*part, "_base", "_floor", F.min(height).over(later).alias("_low_later")))
+
+    floor = F.least("_floor", F.col("_base") + F.col("_lowest"))
+    heights = (events.join(periods, part).withColumn("_height", F.col("_base") + F.col("_sum") - floor)
+               .withColumn("_low_after", F.least(F.min("_height").over(after), "_low_later")))
+    return heights.where((F.col("_step") == 1) & (F.col("_low_after") >= F.col("_height"))).select(*OUT)
 
 
 def current_cells(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.addresses import ip_number, pad_ip, url_course, url_teacher
-from tessera.functions.text import split_tokens
+from tessera.functions.text import WHITESPACE_CLASS, split_tokens
 from tessera.operators.joins import disjoint_segments, join_range
 from tessera.operators.ranking import global_row_number, group_row_number, top_n_per_group
 from tessera.session import work_dir
@@ -86,11 +86,12 @@ def province_top_courses(access: DataFrame, ranges: DataFrame, k: int = 3) -> Da
     return ranked.select("province", "course", "visits", F.col("rank").cast("int"))
 
 
-VISITOR_FUNCTION = r"""
+_GROUP = "([01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])"
+VISITOR_FUNCTION = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION visitor_address(ip STRING) RETURNS STRING
 COMMENT 'An IPv4 address with three digits per group; NULL for anything else'
-RETURN CASE WHEN regexp_like(ip, r'^\s*(([01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])([.](?!\s)|\s*\z)){4}\z')
-            THEN array_join(transform(split(regexp_replace(ip, r'\s', ''), '[.]'), part -> lpad(part, 3, '0')), '.') END
+RETURN CASE WHEN regexp_like(ip, r'^{WHITESPACE_CLASS}*({_GROUP}[.]){{3}}{_GROUP}{WHITESPACE_CLASS}*\z')
+            THEN array_join(transform(split(regexp_replace(ip, r'{WHITESPACE_CLASS}', ''), '[.]'), part -> lpad(part, 3, '0')), '.') END
 """
 
 
@@ -102,19 +103,27 @@ def register_visitor_address(spark: SparkSession) -> None:
 def visitor_sessions(access: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Visits grouped per visitor into sessions with no pause longer than ``gap``.
 
-    A visitor is a normalised address; visits without a valid one are left out.
+    A visitor is a normalised address; visits without a valid one are left out. One address may stand for very many
+    visits, so each hour of a visitor is read by itself, and only its first and last visit and its last session start
+    are passed on to the hours that follow.
     """
     register_visitor_address(access.sparkSession)
-    visits = access.select(F.expr("visitor_address(ip)").alias("visitor"), "ts", "url", "bytes").where("visitor IS NOT NULL")
-    in_order = Window.partitionBy("visitor").orderBy("ts")
-    goes_on = F.col("ts") <= F.lag("ts").over(in_order) + F.expr(f"INTERVAL {gap}")
-    return (visits.withColumn("_first", F.when(goes_on, 0).otherwise(1))
-            .withColumn("_session", F.sum("_first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("visitor", "_session").agg(
-                F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("visits"),
-                F.count_distinct("url").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
-            .drop("_session"))
-
+    pause = F.expr(f"INTERVAL {gap}")
+    visits = (access.select(F.expr("visitor_address(ip)").alias("visitor"), "ts", "url", "bytes", F.date_trunc("hour", "ts").alias("_hour"))
+              .where("visitor IS NOT NULL"))
+    in_hour = Window.partitionBy("visitor", "_hour").orderBy("ts")
+    marked = (visits.withColumn("_start", F.when(F.col("ts") > F.lag("ts").over(in_hour) + pause, F.col("ts")))
+              .withColumn("_start", F.max("_start").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))))
+
+    by_hour = Window.partitionBy("visitor").orderBy("_hour")
+    last = F.lag("_last").over(by_hour)
+    hours = (marked.groupBy("visitor", "_hour").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.max("_start").alias("_inner"))
+             .withColumn("_opened", F.when(last.isNull() | (F.col("_first") > last + pause), F.col("_first")))
+             .withColumn("_before", F.last(F.coalesce("_inner", "_opened"), True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)))
+             .select("visitor", "_hour", F.coalesce("_opened", "_before").alias("_running")))
+    return (marked.join(hours, ["visitor", "_hour"]).groupBy("visitor", F.coalesce("_start", "_running").alias("session_start")).agg(
+                F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("visits"),
+                F.count_distinct("url").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
 
 
 # ------------------------------------------------------------ traffic log

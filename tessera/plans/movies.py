@@ -24,6 +24,7 @@ from tessera.functions.text import strip_ws
 from tessera.operators.aggregates import geometric_mean, register_geometric_mean
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.session import work_dir
+from tessera.sources.io import write_observed
 from tessera.sources.tables import table
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -493,8 +494,8 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def checked_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings with ``reason``: NULL when valid, else the first failing check.
+def checked_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame, *more: str) -> DataFrame:
+    """Ratings with ``reason``: NULL when valid, else the first failing check; the columns ``more`` stay.
 
     Checks in order: 'rating' (not one of 1..5 whole stars), 'user' (unknown
     user_id), 'movie' (unknown movie_id).
@@ -506,7 +507,7 @@ def checked_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
     reason = (F.when(~F.coalesce(F.col("rating").isin(VALID_STARS), F.lit(False)), "rating")
               .when(F.col("_user_ok").isNull(), "user")
               .when(F.col("_movie_ok").isNull(), "movie"))
-    return flagged.select("user_id", "movie_id", "rating", "ts", reason.alias("reason"))
+    return flagged.select("user_id", "movie_id", "rating", "ts", reason.alias("reason"), *more)
 
 
 def load_movie_tables(spark: SparkSession, src_dir: str, out_dir: str) -> DataFrame:
@@ -521,18 +522,21 @@ def load_movie_tables(spark: SparkSession, src_dir: str, out_dir: str) -> DataFr
     raters = read_declared(spark, f"{src}/raters.parquet", RATERS_SCHEMA)
     movies = read_declared(spark, f"{src}/movies.parquet", MOVIES_SCHEMA)
     ratings = read_declared(spark, f"{src}/ratings.parquet", RATINGS_SCHEMA)
-    checked = checked_ratings(ratings, raters, movies)
-    valid = F.col("reason").isNull()
-    for name, df in {"raters": raters, "movies": movies,
-                     "ratings": checked.where(valid).drop("reason").distinct(),
-                     "ratings_quarantine": checked.where(~valid)}.items():
+    columns = ["user_id", "movie_id", "rating", "ts"]
+    checked = checked_ratings(ratings.groupBy(columns).agg(F.count(F.lit(1)).alias("copies")), raters, movies, "copies")
+    valid, copies = F.col("reason").isNull(), F.col("copies")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    # The joins run once: clean rows, quarantine and report all come from what this pass writes and counts.
+    staged = work_dir(spark, "checked-ratings")
+    report = write_observed(checked, staged, read=total(copies), clean=F.count_if(valid), repeated=total(F.when(valid, copies - 1)),
+                            rejected=total(F.when(~valid, copies)))
+    staged_rows = spark.read.schema(checked.schema).parquet(staged)
+    rejected = staged_rows.where(~valid).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    for name, df in {"raters": raters, "movies": movies, "ratings": staged_rows.where(valid).select(columns),
+                     "ratings_quarantine": rejected.drop("copies")}.items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    clean = spark.read.schema(RATINGS_SCHEMA).parquet(f"{out_dir}/ratings")
-    n_clean = clean.count()
-    (checked.agg(F.count(F.lit(1)).alias("read"), F.lit(n_clean).alias("clean"),
-                 (F.count_if(valid) - n_clean).alias("repeated"), F.count_if(~valid).alias("rejected"))
-     .write.mode("errorifexists").json(f"{out_dir}/report"))
-    return clean
+    spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(f"{out_dir}/report")
+    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{out_dir}/ratings")
 
 
 def run_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def _text_fields(line: Column) -> Column:
 
 def _json_fields(line: Column) -> Column:
     parsed = F.from_json(F.concat(F.lit('{"record":['), line, F.lit('],"complete":1}')), _JSON_SCHEMA, _JSON_OPTIONS)
-    return F.when((parsed.complete == 1) & (F.size(parsed.record) == 1), F.try_element_at(parsed.record, F.lit(1)))
+    # As the value of a key, too: a line of several pieces fits into a list or an object, never into both.
+    one_value = F.from_json(F.concat(F.lit('{"record":'), line, F.lit(',"complete":1}')), "complete int", _JSON_OPTIONS).complete == 1
+    return F.when((parsed.complete == 1) & (F.size(parsed.record) == 1) & one_value, F.try_element_at(parsed.record, F.lit(1)))
 
 
 FEEDS = {"csv": _csv_fields, "text": _text_fields, "json": _json_fields}

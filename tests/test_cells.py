@@ -57,6 +57,15 @@ def test_current_and_upsert_match_replay(spark):
         assert got_store == want_store
 
 
+def test_a_cell_resolves_alike_in_periods_of_any_length(spark):
+    log = random_log(7, cells_n=3, events=300)
+    expected = {(*c, ver, val) for c, v in replay(log).items() for ver, val in v.items()}
+    df = spark.createDataFrame([(rk, f, q, v - 6, k, val) for rk, f, q, v, k, val in log], SCHEMA)
+    for period in (1, 2, 5, 100):
+        got = {(*r[:3], r.version + 6, r.value) for r in cells.remaining_puts(df, period).collect()}
+        assert got == expected
+
+
 def test_put_and_delete_of_equal_version_keeps_the_put(spark):
     log = [("r", "info", "age", 5, "Put", "x"), ("r", "info", "age", 5, "Delete", None),
            ("r", "info", "age", 3, "Put", "old")]
@@ -118,9 +127,11 @@ def test_reads_of_current_cells(spark):
     assert counts == {"r": 2, "2": 1, "7": 1, "/": 1, "e": 1, "x": 2, "t": 2, "a": 2, ":": 1, "g": 1, "_": 1}
 
 
-def test_the_log_is_resolved_once(spark, sf001):
-    plan = cells.run_value_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1
+def test_the_log_is_read_and_shuffled_once(spark, sf001):
+    df = cells.run_value_filter(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1 and final.count("REPARTITION_BY_COL") == 1 + final.count("ReusedExchange")
 
 
 def test_changes_since_match_replays(spark):

@@ -10,12 +10,14 @@ def test_feeds_merge(spark, scratch_dir):
         (4, "csv", "2,Late,7,Rome,150"), (5, "csv", "3,Cut"), (6, "text", "4|D|1|X|99999999999999999999"),
         (7, "json", '{"person_id": 5, "updated_ms": 1} x'), (8, "json", '[{"person_id": 5, "updated_ms": 1}]'),
         (9, "json", '{"person_id": 5, "upd'), (10, "xml", "6|E|1|X|1"), (11, "csv", ""), (12, "text", " 7|F|1|X|1"),
-        (13, "csv", '8,,99999999999,"",5'), (14, "json", ""), (15, "json", '{"person_id": 9.0, "updated_ms": 1}')]
+        (13, "csv", '8,,99999999999,"",5'), (14, "json", ""), (15, "json", '{"person_id": 9.0, "updated_ms": 1}'),
+        (16, "json", '{"person_id": 6, "updated_ms": 1}],"record":[{"person_id": 6, "updated_ms": 1}'),
+        (17, "json", '{"person_id": 6, "updated_ms": 1},"record":{"person_id": 6, "updated_ms": 1}')]
     df = spark.createDataFrame(lines, "line_id bigint, feed string, line string")
     got = {tuple(r) for r in people.merge_feeds(df, f"{scratch_dir}/out").collect()}
     assert got == {(1, 'Ann "x"', None, None, 200, "text"), (2, "Late", 7, "Rome", 150, "csv"), (8, None, None, None, 5, "csv")}
     rejected = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out/quarantine").select("line_id", "feed", "line").collect()}
-    assert rejected == {r for r in lines if r[0] in (5, 6, 7, 8, 9, 10, 11, 12, 14, 15)}
+    assert rejected == {r for r in lines if r[0] in (5, 6, 7, 8, 9, 10, 11, 12, 14, 15, 16, 17)}
 
 
 def test_json_fields(spark):

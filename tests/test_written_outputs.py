@@ -61,6 +61,12 @@ def test_ads_are_written_with_a_report(spark, scratch_dir):
     assert report(f"{scratch_dir}/out") == {"rows_read": 3, "ads": 2, "unparsed_salaries": 1, "repeats": 1}
 
 
+def test_reports_of_empty_tables(spark, scratch_dir):
+    spark.createDataFrame([], postings.POSTINGS_SCHEMA).write.parquet(f"{scratch_dir}/src")
+    assert postings.load_ads(spark, f"{scratch_dir}/src", f"{scratch_dir}/out").count() == 0
+    assert report(f"{scratch_dir}/out") == {"rows_read": 0, "ads": 0, "unparsed_salaries": 0, "repeats": 0}
+
+
 def test_keywords_match_anywhere_in_the_title(spark):
     """Made-up ads, worked out by hand."""
     rows = [(1, "Sparkle lead", "a"), (2, "大数据开发", "a"), (3, "A *** B", "b"), (4, "Java", "b"), (1, "Sparkle lead", "a")]
