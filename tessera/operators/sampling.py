@@ -1,13 +1,15 @@
-"""Seeded samples: a Bernoulli fraction, and exactly n rows drawn with replacement."""
+"""Seeded samples: a Bernoulli fraction, and exactly n rows drawn with or without replacement."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_range
+from tessera.operators.ranking import top_n_per_group
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -45,3 +47,15 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     return (numbered.join(picks, "_rid")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))))
             .drop("_rid", "_times", "_copy"))
+
+
+def sample_distinct(df: DataFrame, n: int, seed: int, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``n`` different rows of each group ``by`` (or of all), each equally likely; all rows of a smaller group.
+
+    The rows with the smallest hashes of ``seed`` and ``key`` are drawn, so the order in which rows are read does not
+    matter, and each task passes on at most ``n`` rows of a group. ``key`` tells rows apart.
+    """
+    order = [F.xxhash64(F.lit(seed), *key), *key]
+    if not by:
+        return df.orderBy(*order).limit(n)
+    return top_n_per_group(df, by, order, n, "_place").drop("_place")

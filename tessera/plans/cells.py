@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import code_points, strip_ws
 from tessera.operators.ranking import top_n_per_group
 from tessera.session import work_dir
+from tessera.sources.parts import read_parts, touched, write_parts
 from tessera.sources.tables import table
 
 CELL = ["row_key", "family", "qualifier"]
@@ -100,6 +101,28 @@ def changes_since(log: DataFrame, since: int) -> DataFrame:
 
 
 
+LOG_SCHEMA = "row_key string, family string, qualifier string, version long, kind string, value string"
+STORE_SCHEMA = "row_key string, family string, qualifier string, version long, value string"
+
+
+def merge_log(log: DataFrame, path: str, max_versions: int = 3) -> DataFrame:
+    """Merge further log rows into the versioned store at ``path``, and return the store.
+
+    Only the parts that hold a row key of ``log`` are rewritten. A late delete may bring back a version that the store
+    has dropped, so the store keeps its log beside it. The result is the same as that of the whole log at once,
+    in whatever order and however often its rows arrive.
+    """
+    spark = log.sparkSession
+    new = log.select(*CELL, "version", "kind", "value")
+    parts = touched(new, "row_key")
+    if parts:
+        whole = read_parts(spark, f"{path}/log", LOG_SCHEMA, parts).unionByName(new).distinct()
+        write_parts(whole, f"{path}/log", parts, "row_key", CELL)
+        kept = upsert(read_parts(spark, f"{path}/log", LOG_SCHEMA, parts), max_versions)
+        write_parts(kept, f"{path}/cells", parts, "row_key", CELL)
+    return read_parts(spark, f"{path}/cells", STORE_SCHEMA)
+
+
 def write_sorted(cells: DataFrame, path: str) -> None:
     """Write cells as Parquet sorted by row key, so key ranges prune by file statistics."""
     cells.orderBy(*CELL, F.col("version").desc()).write.mode("errorifexists").parquet(path)
@@ -279,6 +302,13 @@ def run_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(upsert(table(spark, data_dir, "cells")), "cells-store")
 
 
+def run_store_merge(spark: SparkSession, data_dir: str, since: int = 1773619200000) -> DataFrame:
+    """Build the store from the log before version ``since``, then merge what was written later."""
+    log, path = table(spark, data_dir, "cells"), work_dir(spark, "cells-store")
+    merge_log(log.where(F.col("version") < since), path)
+    return merge_log(log.where(F.col("version") >= since), path)
+
+
 def run_keep_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_families(_current(spark, data_dir), ["info", "score"])
 

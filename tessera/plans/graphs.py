@@ -48,6 +48,12 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
                                   F.col("a.friend").alias("user_b"))
 
 
+def follow_both_ways(follows: DataFrame) -> DataFrame:
+    """Handles that follow someone else and are followed by someone else, each once."""
+    edges = follow_edges(follows).where("person != friend")
+    return edges.select(F.col("person").alias("handle")).intersect(edges.select("friend"))
+
+
 def follow_suggestions(follows: DataFrame, k: int = 10) -> DataFrame:
     """For each person, the k handles followed by most of those the person follows, and not yet by the person."""
     edges = follow_edges(follows)
@@ -185,6 +191,10 @@ def run_mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual_follows(table(spark, data_dir, "follows"))
 
 
+def run_follow_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_both_ways(table(spark, data_dir, "follows"))
+
+
 def run_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_paths(table(spark, data_dir, "category_tree"))
 

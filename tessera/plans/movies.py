@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tessera.functions.catalog import genre_list, title_year
 from tessera.functions.text import strip_ws
 from tessera.operators.aggregates import geometric_mean, register_geometric_mean
+from tessera.operators.joins import join_pairs
 from tessera.operators.ranking import top_k, top_n_per_group
+from tessera.operators.sampling import sample_distinct
 from tessera.session import work_dir
 from tessera.sources.io import write_observed
 from tessera.sources.tables import table
@@ -481,6 +483,26 @@ def run_rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def also_liked(ratings: DataFrame, movies: DataFrame, good: float = 4, min_common: int = 5, k: int = 10) -> DataFrame:
+    """For each movie the ``k`` movies whose fans are most the same people.
+
+    A fan gave the movie ``good`` or more at least once. Similarity is the share of the fans of either movie who are fans of
+    both, of whom there must be ``min_common``; ties go to the smaller movie. The movies of a user with very many ratings are
+    paired in chunks.
+    """
+    fans = ratings.where((F.col("rating") >= good) & ~F.isnan("rating")).select("user_id", "movie_id").distinct()
+    pairs = (join_pairs(fans, group="user_id", item="movie_id", left="a", right="b").groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common))
+    sizes = fans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans"))
+    both = pairs.select(F.col("a").alias("movie_id"), F.col("b").alias("similar_id"), "common").unionByName(
+        pairs.select(F.col("b").alias("movie_id"), F.col("a").alias("similar_id"), "common"))
+    similar = (both.join(sizes, "movie_id").join(sizes.select(F.col("movie_id").alias("similar_id"), F.col("fans").alias("others")), "similar_id")
+               .withColumn("similarity", F.col("common") / (F.col("fans") + F.col("others") - F.col("common"))))
+    best = top_n_per_group(similar, ["movie_id"], [F.col("similarity").desc(), F.col("similar_id")], k)
+    titles = movies.select(F.col("movie_id").alias("similar_id"), "title")
+    return best.join(titles, "similar_id", "left").select("movie_id", "similar_id", "title", "common", "similarity", F.col("rank").cast("int"))
+
+
 # ------------------------------------------------------------- table load
 
 RATERS_SCHEMA = "user_id bigint, gender string, age int, occupation string, zipcode string"
@@ -543,5 +565,14 @@ def run_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_movie_tables(spark, data_dir, work_dir(spark, "movie-tables"))
 
 
+def run_also_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return also_liked(table(spark, data_dir, "ratings"), table(spark, data_dir, "movies"))
+
+
+def run_rater_panel(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 1) -> DataFrame:
+    """A survey panel: ``n`` different raters of each age band, drawn at random."""
+    return sample_distinct(table(spark, data_dir, "raters"), n, seed, ["user_id"], ["age"])
+
+
 def run_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_predictions(table(spark, data_dir, "ratings"))

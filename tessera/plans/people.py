@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
+from tessera.sources.io import write_observed
+from tessera.sources.parts import read_parts, touched, write_parts
 from tessera.sources.tables import table
 
 FIELDS = ["person_id", "name", "age", "city", "updated_ms"]
@@ -71,9 +73,17 @@ def newest_people(parsed: DataFrame) -> DataFrame:
             .agg(F.max_by(kept, F.struct("updated_ms", "line_id")).alias("r")).select("person_id", "r.*"))
 
 
+def _parsed_once(lines: DataFrame) -> tuple[DataFrame, dict]:
+    """The parsed lines, stored so that no output parses them again, and how many were read, accepted and rejected."""
+    parsed, path = parse_people(lines), work_dir(lines.sparkSession, "parsed-people")
+    rejected = F.count_if("rejected")
+    totals = write_observed(parsed, path, read=F.count(F.lit(1)), accepted=F.count(F.lit(1)) - rejected, rejected=rejected)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(path), totals
+
+
 def merge_feeds(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write ``people`` and the unchanged rejected lines (``quarantine``) below ``out_dir``; return the people."""
-    parsed = parse_people(lines)
+    parsed, _ = _parsed_once(lines)
     (parsed.where(F.col("rejected")).select("line_id", "feed", "line")
      .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
     people = newest_people(parsed)
@@ -81,5 +91,37 @@ def merge_feeds(lines: DataFrame, out_dir: str) -> DataFrame:
     return lines.sparkSession.read.schema(people.schema).parquet(f"{out_dir}/people")
 
 
+HISTORY_SCHEMA = ("person_id bigint, valid_from_ms bigint, valid_to_ms bigint, name string, age int, city string, feed string, "
+                  "line_id bigint")
+
+
+def merge_history(lines: DataFrame, path: str) -> DataFrame:
+    """Merge a batch of feed lines into the stored history at ``path``, and return the history.
+
+    A record holds from its ``updated_ms`` until the person's next one; of equally new records the last line counts. Late
+    records take their place. Batches may come in any order and more than once. Only parts with a person of the batch are
+    rewritten. Rejected lines are added to ``quarantine`` and each batch's numbers of lines to ``report``, both below ``path``.
+    """
+    spark = lines.sparkSession
+    parsed, totals = _parsed_once(lines)
+    parsed.where("rejected").select("line_id", "feed", "line").write.mode("append").parquet(f"{path}/quarantine")
+    new = parsed.where("NOT rejected").withColumnRenamed("updated_ms", "valid_from_ms")
+    parts = touched(new, "person_id")
+    if parts:
+        record = ["name", "age", "city", "feed", "line_id"]
+        stored = read_parts(spark, f"{path}/history", HISTORY_SCHEMA, parts)
+        records = (new.select("person_id", "valid_from_ms", *record).unionByName(stored.drop("valid_to_ms"))
+                   .groupBy("person_id", "valid_from_ms").agg(F.max_by(F.struct(*record), "line_id").alias("r")))
+        until = F.lead("valid_from_ms").over(Window.partitionBy("person_id").orderBy("valid_from_ms"))
+        write_parts(records.select("person_id", "valid_from_ms", until.alias("valid_to_ms"), "r.*"),
+                    f"{path}/history", parts, "person_id", ["person_id"])
+    spark.createDataFrame([totals]).coalesce(1).write.mode("append").json(f"{path}/report")
+    return read_parts(spark, f"{path}/history", HISTORY_SCHEMA)
+
+
 def run_feeds_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_feeds(table(spark, data_dir, "people_lines"), work_dir(spark, "people"))
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_history(table(spark, data_dir, "people_lines"), work_dir(spark, "people-history"))

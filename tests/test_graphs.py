@@ -62,3 +62,9 @@ def test_follow_influence_solves_its_equations(spark):
     assert all(abs(rows[h].score - score[h]) < 1e-9 for h in edges)
     assert {h: r.followers for h, r in rows.items()} == {"a": 1, "b": 1, "c": 3, "d": 0, "e": 0, "x": 1}
     assert graphs.follow_influence(follows.limit(0)).count() == 0
+
+
+def test_follow_both_ways(spark):
+    rows = [("a", "b,c"), ("b", "b, a"), ("a", "b"), ("c", "c"), ("d", "a"), ("e", None)]
+    got = graphs.follow_both_ways(spark.createDataFrame(rows, "person string, friends string")).collect()
+    assert sorted(r.handle for r in got) == ["a", "b"]

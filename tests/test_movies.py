@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tessera.plans import movies
@@ -53,3 +55,16 @@ def test_predictions_beat_the_mean_and_see_no_later_rating(spark, sf001):
     assert movies.rating_predictions(changed).select(keys).exceptAll(got.select(keys).distinct()).isEmpty()
     alone = movies.rating_predictions(ratings.where(F.col("ts") >= cutoff))
     assert alone.where("prediction IS NOT NULL").isEmpty() and not alone.isEmpty()
+
+
+def test_also_liked_equals_brute_force(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.randrange(40), rnd.randrange(12), rnd.choice([1.0, 4.0, 5.0, 4.5, None, float("nan")]), 1) for _ in range(500)]
+    fans = {m: {u for u, x, r, _ in rows if x == m and r is not None and r >= 4} for m in range(12)}
+    want = set()
+    for m in fans:
+        found = [(-len(fans[m] & fans[o]) / len(fans[m] | fans[o]), o) for o in fans if o != m and len(fans[m] & fans[o]) >= 5]
+        want |= {(m, o, f"T{o}" if o else None, len(fans[m] & fans[o]), -s, rank) for rank, (s, o) in enumerate(sorted(found)[:3], 1)}
+    titles = spark.createDataFrame([(m, f"T{m}") for m in range(1, 12)], "movie_id long, title string")
+    got = movies.also_liked(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long"), titles, k=3).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 12

@@ -100,3 +100,12 @@ def test_sample_fraction_bounds(spark):
     n = sampling.sample_fraction(df, 0.1, 3).count()
     assert abs(n - 2000) <= 5 * math.sqrt(20000 * 0.1 * 0.9)
     assert n == sampling.sample_fraction(df, 0.1, 3).count()
+
+
+def test_distinct_samples_are_exact_repeatable_and_even(spark):
+    df = spark.range(40).selectExpr("id", "IF(id < 30, 1, NULL) AS band")
+    drawn = [r.id for seed in range(60) for r in sampling.sample_distinct(df.where("band = 1"), 6, seed, ["id"]).collect()]
+    assert len(drawn) == 360 and all(2 <= drawn.count(i) <= 26 for i in range(30))  # 12 each, within five standard errors
+    one = sorted(r.id for r in sampling.sample_distinct(df, 12, 5, ["id"], ["band"]).collect())
+    again = sorted(r.id for r in sampling.sample_distinct(df.repartition(7), 12, 5, ["id"], ["band"]).collect())
+    assert one == again and len(set(one)) == 22 and one[12:] == list(range(30, 40))
