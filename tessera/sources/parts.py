@@ -48,7 +48,7 @@ def write_parts(rows: DataFrame, path: str, parts: Iterable[int], key: str, sort
     """Replace ``parts`` by ``rows``, each part sorted by ``sort``; a part without rows becomes empty."""
     spark, run = rows.sparkSession, uuid.uuid4().hex
     number = max((n for n, _ in _writes(spark, path).values()), default=0) + 1
-    (rows.withColumn("part", part_of(key, count)).repartition("part", *sort).sortWithinPartitions("part", *sort)
+    (rows.withColumn("part", part_of(key, count)).repartitionByRange("part", *sort).sortWithinPartitions("part", *sort)
      .write.partitionBy("part").parquet(f"{path}/data/run={run}"))
     done = spark.createDataFrame([(number, part, run) for part in sorted(parts)], "number long, part int, run string")
     done.coalesce(1).write.mode("append").parquet(f"{path}/parts")

@@ -154,10 +154,10 @@ def test_merged_store_equals_a_full_rebuild(spark, scratch_dir):
     for batch in (log[300:], log[:200], log[150:300], log[:50]):  # late, overlapping and repeated rows
         got = cells.merge_log(spark.createDataFrame(batch, SCHEMA), scratch_dir)
     assert {tuple(r) for r in got.collect()} == want
-    files = lambda df: {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
-    before = files(got)
+    folders = lambda df: {r[0].rpartition("/")[0] for r in df.select(F.input_file_name()).distinct().collect()}
+    before = folders(got)
     after = cells.merge_log(spark.createDataFrame([("rk1", "info", "name", 99, "Put", "z")], SCHEMA), scratch_dir)
     assert ("rk1", "info", "name", 99, "z") in {tuple(r) for r in after.collect()}
-    assert len(before - files(after)) == 1  # all other files are still in use
+    assert len(before - folders(after)) == 1  # the files of all other parts are still in use
     gone = [(*r[:4], "Delete", None) for r in [("rk1", "info", q, 1000 + i) for q in ("name", "age") for i in range(200)]]
     assert "rk1" not in {r.row_key for r in cells.merge_log(spark.createDataFrame(gone, SCHEMA), scratch_dir).collect()}
