@@ -69,7 +69,7 @@ def test_reports_of_empty_tables(spark, scratch_dir):
 
 def test_keywords_match_anywhere_in_the_title(spark):
     """Made-up ads, worked out by hand."""
-    rows = [(1, "Sparkle lead", "a"), (2, "大数据开发", "a"), (3, "A *** B", "b"), (4, "Java", "b"), (1, "Sparkle lead", "a")]
+    rows = [(1, "Sparkle lead", "a"), (2, "大数据开发", "a"), (3, "A Hadoop B", "b"), (4, "Java", "b"), (1, "Sparkle lead", "a")]
     df = spark.createDataFrame(rows, "posting_id long, job string, edu string")
     assert {(r.edu, r.n, round(r.share, 3)) for r in postings.education_share(df).collect()} == {("a", 2, 0.667), ("b", 1, 0.333)}
 
