@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ LONGEST = 32  # starts in a phrase
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 NO_ID = -(1 << 63)
 LOW = np.uint64(0xFFFFFFFF)
+TRIGGER_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # zeros beside zeros take no room in a shuffle
 
 
 def _words(data: bytes, kind: str = "<u8") -> np.ndarray:
@@ -44,6 +46,30 @@ def _mixed(parts, seed: int = 0) -> np.ndarray:
     return out
 
 
+def _least(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest of the ``reach`` hashes from each place on."""
+    width = 1
+    while width < reach:
+        step = min(width, reach - width)
+        hashes = np.minimum(hashes[:-step], hashes[step:]) if len(hashes) > step else hashes[:0]
+        width += step
+    return hashes
+
+
+def _windows(words: np.ndarray, size: int, width: int, seed: int) -> np.ndarray:
+    """The hash of the window of ``width`` bytes at each place.
+
+    Windows whose smallest four bytes, by hash, stand in the middle come first, then those that have them at an end.
+    Such windows lie evenly apart, so that the smallest hash changes more rarely and phrases are longer.
+    """
+    fours = _mixed([words[:size + width - 4] & LOW], seed + 2)
+    least, last = _least(fours, width - 3), width - 4
+    middle = least == fours[last // 2:last // 2 + size]
+    end = (least == fours[:size]) | (least == fours[last:])
+    rank = np.where(middle, 0, np.where(end, 1, 2)).astype(np.uint64)
+    return _mixed((words[i:i + size] for i in range(0, width, 8)), seed) >> np.uint64(2) | rank << np.uint64(62)
+
+
 def phrases(texts: list[bytes], span: int, seed: int = 0) -> tuple[np.ndarray, ...]:
     """Phrases of the texts: text, first start, number of starts, hash of the trigger, hash of the phrase.
 
@@ -53,12 +79,8 @@ def phrases(texts: list[bytes], span: int, seed: int = 0) -> tuple[np.ndarray, .
     ends = np.cumsum(sizes)
     words = _words(b"".join(texts) + bytes(span + 8))
     size, trigger = int(ends[-1]), max(8, span // 16 * 8)
-    least = _mixed((words[i:i + size] for i in range(0, trigger, 8)), seed)
-    reach, width = span - trigger + 1, 1
-    while width < reach:  # the smallest hash of all windows within a string
-        step = min(width, reach - width)
-        least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
-        width += step
+    reach = span - trigger + 1
+    least = _least(_windows(words, size, trigger, seed), reach)  # of all windows within a string
     borders = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, ends - sizes,
                                         np.maximum(ends - span + 1, ends - sizes)]))
     text = np.searchsorted(ends, borders, side="right")
@@ -72,7 +94,7 @@ def phrases(texts: list[bytes], span: int, seed: int = 0) -> tuple[np.ndarray, .
     n = np.minimum(stop - first, min(reach, LONGEST))
     at = [*range(0, span - 7, 8), span - 8]
     phrase = _mixed([words[p + i] for p in (first, first + n - 1) for i in at] + [n.astype(np.uint64)], seed)
-    return text, first - (ends - sizes)[text], n, least[first], phrase
+    return text, first - (ends - sizes)[text], n, least[first] & TRIGGER_BITS, phrase
 
 
 def runs(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,19 +180,34 @@ def _parse(docs: DataFrame, span: int) -> DataFrame:
     return docs.mapInArrow(parse, "trigger long, phrase long, doc long, place long, n int")
 
 
-def _grouped(spans: DataFrame) -> DataFrame:
-    """One row per document with all its spans."""
+def _packed(texts: DataFrame) -> DataFrame:
+    """The same rows with each text compressed, for a shuffle of all texts."""
+    def pack(batches):
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.record_batch([part.column(0), part.column(1), pa.array(
+                    [packer.compress(t) for t in part.column(2).to_pylist()], pa.binary())], ["doc", "tie", "text"])
+
+    # Columns that cannot be null need no filter before a join, which would keep joins from sharing the shuffle.
+    return texts.mapInArrow(pack, "doc long not null, tie long not null, text binary not null")
+
+
+def _grouped(spans: DataFrame, *more: str) -> DataFrame:
+    """One row per document with all its spans: ``start``, ``n`` and the columns ``more``."""
     return spans.groupBy("doc", F.expr("place & 4294967295").alias("tie")).agg(
-        F.collect_list(F.struct(F.shiftright("place", 32).alias("start"), "n", "trigger")).alias("spans"))
+        F.collect_list(F.struct(F.shiftright("place", 32).alias("start"), "n", *more)).alias("spans"))
 
 
 def _dictionary(docs: DataFrame, span: int) -> DataFrame:
-    """The text of the given spans, cut again by the smallest of other hashes, so that a very common trigger is split."""
+    """The text of the given spans of packed texts, cut again by the smallest of other hashes, so that a very common trigger is split."""
     def cut(batches):
+        packer = zstandard.ZstdDecompressor()
         for batch in batches:
             for part in slices(batch, 100):
                 texts, rows = [], []
-                for doc, tie, text, spans in zip(*(c.to_pylist() for c in part.columns)):
+                for doc, tie, packed, spans in zip(*(c.to_pylist() for c in part.columns)):
+                    text = packer.decompress(packed)
                     for s in spans:
                         texts.append(text[s["start"]:s["start"] + s["n"] + span - 1])
                         rows.append((doc, s["start"] << 32 | tie, s["trigger"]))
@@ -185,10 +222,10 @@ def _dictionary(docs: DataFrame, span: int) -> DataFrame:
 
 
 def _shared(dictionary: DataFrame, span: int) -> DataFrame:
-    """``doc, place, n, trigger``: the spans of starts whose string an earlier document has under the same trigger."""
+    """``doc, place, n``: the spans of starts whose string an earlier document has under the same trigger."""
     def shared(rows: list[tuple]):
         texts = [r[3] for r in rows]
-        trigger, doc, place = (np.array(c, np.int64) for c in list(zip(*rows))[:3])
+        doc, place = (np.array(c, np.int64) for c in list(zip(*rows))[1:3])
         starts_in = np.array([len(t) - span + 1 for t in texts])
         row = np.repeat(np.arange(len(texts)), starts_in)
         within = np.arange(len(row)) - np.repeat(np.cumsum(starts_in) - starts_in, starts_in)
@@ -196,8 +233,7 @@ def _shared(dictionary: DataFrame, span: int) -> DataFrame:
         later = np.flatnonzero(_copies(ranks(b"".join(texts), begin[row] + within, span), doc[row]))
         first, n = runs(row[later], within[later], np.ones(len(later), np.int64))
         row, within = row[later[first]], within[later[first]]
-        return pa.record_batch({"doc": doc[row], "place": place[row] + (within << 32), "n": n.astype(np.int32),
-                                "trigger": trigger[row]})
+        return pa.record_batch({"doc": doc[row], "place": place[row] + (within << 32), "n": n.astype(np.int32)})
 
     def each(batches):
         rows, size = [], 0
@@ -213,7 +249,7 @@ def _shared(dictionary: DataFrame, span: int) -> DataFrame:
             yield shared(rows)
 
     return (dictionary.repartition("trigger").sortWithinPartitions("trigger")
-            .mapInArrow(each, "doc long, place long, n int, trigger long"))
+            .mapInArrow(each, "doc long, place long, n int"))
 
 
 def without_repeats(docs: DataFrame, span: int = SPAN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -221,34 +257,38 @@ def without_repeats(docs: DataFrame, span: int = SPAN, id_column: str = "doc_id"
 
     A byte of the UTF-8 text is removed if a string of ``span`` bytes that covers it also starts in a document with
     a smaller id, whatever is removed from that one. ``removed`` lists the runs (``start``, ``stop``, in bytes) and
-    ``kept`` is what is left, which may begin or end within a character. Phrases are told apart by 128 bits of hash.
+    ``kept`` is what is left, which may begin or end within a character. Phrases are told apart by 112 bits of hash.
 
     A null text is empty, and a null id is smaller than any other. Rows with equal ids are documents of their own
     that are not searched for each other's text.
     """
     if span < 8:
         raise ValueError("a repeated string has at least eight bytes")
-    # Rows with one id are told apart by the checksum of their text.
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    texts = texts.select("doc", F.crc32("text").alias("tie"), "text")
+    # Rows with one id are told apart by the checksum of their text. Most ids stand once and need none.
+    again = stored(texts.groupBy("doc").count().where("count > 1").select("doc", F.lit(True).alias("again")), "repeated-ids")
+    texts = texts.join(again, "doc", "left").select("doc", F.when(F.col("again"), F.crc32("text")).otherwise(0).alias("tie"), "text")
 
     by_trigger = Window.partitionBy("trigger")
     parse = (_parse(texts.where(F.length("text") >= span), span).repartition("trigger").sortWithinPartitions("trigger", "phrase")
              .withColumn("first", F.min("doc").over(Window.partitionBy("trigger", "phrase")))
              .withColumn("others", F.min("phrase").over(by_trigger) != F.max("phrase").over(by_trigger))
              .withColumn("copy", F.col("phrase").isNull() | (F.col("doc") > F.col("first"))))
-    spans = stored(parse.where("copy or others").select("doc", "place", "n", "trigger", "copy"), "repeated-phrases")
+    spans = stored(parse.where("copy or others").select(
+        "doc", "place", "n", F.when(~F.col("copy"), F.col("trigger")).alias("trigger")), "repeated-phrases")
     # Both joins move the same columns of all texts, so that Spark shuffles them once.
-    unsure = texts.join(_grouped(spans.where("not copy")), ["doc", "tie"])
-    found = spans.where("copy").drop("copy").unionByName(_shared(_dictionary(unsure, span), span))
+    packed = _packed(texts)
+    unsure = packed.join(_grouped(spans.where("trigger is not null"), "trigger"), ["doc", "tie"])
+    found = spans.where("trigger is null").drop("trigger").unionByName(_shared(_dictionary(unsure, span), span))
 
     def cut(batches):
+        packer = zstandard.ZstdDecompressor()
         for batch in batches:
             for part in slices(batch):
                 removed, kept = [], []
-                for text, spans in zip(*(c.to_pylist() for c in part.columns[1:])):
-                    out, pieces, at = [], [], 0
+                for packed, spans in zip(*(c.to_pylist() for c in part.columns[1:])):
+                    text, out, pieces, at = packer.decompress(packed), [], [], 0
                     for start, n in sorted((s["start"], s["n"]) for s in spans or []):
                         stop = start + n + span - 1
                         if out and start <= out[-1]["stop"]:
@@ -263,7 +303,7 @@ def without_repeats(docs: DataFrame, span: int = SPAN, id_column: str = "doc_id"
                 yield pa.record_batch([part.column(0), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                                        pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
-    return (texts.join(_grouped(found), ["doc", "tie"], "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "spans")
+    return (packed.join(_grouped(found), ["doc", "tie"], "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "spans")
             .mapInArrow(cut, "doc_id long, removed array<struct<start: long, stop: long>>, kept binary"))
 
 
