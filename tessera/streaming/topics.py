@@ -10,17 +10,20 @@ Progress lives in each query's checkpoint folder: a restarted query resumes
 after the last committed micro-batch, so nothing is lost, and sinks are either
 Spark's exactly-once file sink or ``foreachBatch`` writers that overwrite one
 folder per batch id, so a replayed batch leaves the same result. Redelivered
-copies of a record (same topic, partition and offset) are dropped with a
-streaming de-duplication whose state holds only those three key columns, after
-the stream is cut down to the topic that the job reads.
+copies of a record (same topic, partition and offset) are dropped after the
+stream is cut down to the topic that the job reads. Sinks remember what they
+took as ranges of offsets, so their state stays small however long they run;
+running counts, which Spark cannot put behind such a step, remember each key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.addresses import ip_number
 from tessera.functions.text import split_tokens
@@ -30,6 +33,7 @@ from tessera.sources.tables import table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 UNKNOWN_PROVINCE = "未知"
+OFFSETS_PER_STATE = 1 << 20  # a backlog of one partition is spread over tasks by ranges of so many offsets
 
 
 # ----------------------------------------------------------------- sources
@@ -68,6 +72,44 @@ def unique_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def take_offsets(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places of the offsets that no range ``[start, stop)`` holds, one for each, and the ranges with them added.
+
+    Ranges are in order and apart from each other; those that come to touch are joined.
+    """
+    fresh, place = np.unique(offsets, return_index=True)
+    seen = fresh < np.append(np.iinfo(np.int64).min, stops)[np.searchsorted(starts, fresh, side="right")]
+    fresh, place = fresh[~seen], place[~seen]
+    starts, stops = np.append(starts, fresh), np.append(stops, fresh + 1)
+    order = np.argsort(starts)
+    starts, stops = starts[order], stops[order]
+    apart = starts[1:] != stops[:-1]
+    return np.sort(place), starts[np.append(True, apart)], stops[np.append(apart, True)]
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Each record once, however often and in however many batches it is delivered.
+
+    The state is the ranges of offsets taken so far: one row for each million offsets of a partition, with a
+    single range once all of them came. Topic, partition and offset must not be null.
+    """
+    def take(_, chunks, state):
+        starts, stops = (np.array(c, np.int64) for c in (state.get if state.exists else ([], [])))
+        for chunk in chunks:
+            if len(chunk):
+                place, starts, stops = take_offsets(chunk["offset"].to_numpy(np.int64), starts, stops)
+                yield chunk.iloc[place].drop(columns="range")
+        state.update((starts.tolist(), stops.tolist()))
+
+    # Times travel as text: pandas holds only those of some centuries, and its numbers have no null.
+    return (records.select("topic", "partition", "offset", "key", "value", F.unix_micros("ts").cast("string").alias("ts"),
+                           F.floor(F.col("offset") / OFFSETS_PER_STATE).alias("range"))
+            .groupBy("topic", "partition", "range")
+            .applyInPandasWithState(take, "topic string, partition int, offset long, key string, value string, ts string",
+                                    "starts array<long>, stops array<long>", "append", GroupStateTimeout.NoTimeout)
+            .withColumn("ts", F.timestamp_micros(F.col("ts").cast("long"))))
+
+
 # ---------------------------------------------------------------- decoding
 
 
@@ -138,7 +180,7 @@ def latest_batch(spark: SparkSession, out_path: str) -> DataFrame:
 def batch_word_count(records: DataFrame, out_path: str, checkpoint: str,
                      topic: str = "wordlines", available_now: bool = True):
     """Word counts of each micro-batch alone, written with their ``batch_id``."""
-    words = unique_records(records.where(F.col("topic") == topic))
+    words = first_deliveries(records.where(F.col("topic") == topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = words_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -151,29 +193,46 @@ def batch_word_count(records: DataFrame, out_path: str, checkpoint: str,
 def resumable_sink(records: DataFrame, out_path: str, checkpoint: str,
                    available_now: bool = True):
     """Deliver every record once to a Parquet folder; resume from the checkpoint."""
-    writer = (unique_records(records).writeStream.format("parquet").outputMode("append")
+    writer = (first_deliveries(records).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     return _run(writer, available_now)
 
 
 def offset_ledger(records: DataFrame, group: str, out_path: str, checkpoint: str,
                   available_now: bool = True):
-    """Per batch and topic partition, the consumed offset range ``[from, until)``."""
+    """Per batch and topic partition, the consumed offset range ``[from, until)`` and how many offsets of it came."""
     def write(batch: DataFrame, batch_id: int) -> None:
         ranges = batch.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+            F.count_distinct("offset").alias("n_offsets"))
         (ranges.select(F.lit(group).alias("group"), "topic", "partition", "from_offset",
-                       "until_offset")
+                       "until_offset", "n_offsets")
          .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}"))
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
+def ledger_gaps(ledger: DataFrame) -> DataFrame:
+    """A ledger with ``n_again`` and ``n_missing`` for each range.
+
+    ``n_again`` counts the offsets from the start of the range up to the highest that an earlier batch reached:
+    they were read again, as after a restart. ``n_missing`` counts the offsets that the batch skipped, between the
+    highest one before and its own start or within its range.
+    """
+    earlier = (Window.partitionBy("group", "topic", "partition").orderBy("batch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.coalesce(F.max("until_offset").over(earlier), "from_offset")
+    return ledger.select(
+        "*", F.greatest(F.least(reached, "until_offset") - F.col("from_offset"), F.lit(0)).alias("n_again"),
+        (F.greatest(F.col("from_offset") - reached, F.lit(0)) + F.col("until_offset") - F.col("from_offset")
+         - F.col("n_offsets")).alias("n_missing"))
+
+
 def topic_decode(records: DataFrame, out_path: str, checkpoint: str, topic: str = "access",
                  available_now: bool = True):
     """Decoded visits of one topic, each record once, to a Parquet folder."""
-    visits = decode_access(unique_records(records.where(F.col("topic") == topic)))
+    visits = decode_access(first_deliveries(records.where(F.col("topic") == topic)))
     writer = (visits.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     return _run(writer, available_now)
