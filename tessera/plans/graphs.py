@@ -95,6 +95,46 @@ def follow_influence(follows: DataFrame, damping: float = 0.85, tolerance: float
     return scores
 
 
+def joined_by_chains(pairs: DataFrame) -> DataFrame:
+    """``handle, circle`` for every handle in ``pairs`` (``a < b``); the circle is the smallest handle that a chain reaches.
+
+    Each round links every handle's larger neighbours to the smallest handle near it, then its smaller ones, until each
+    handle is linked to the smallest of its circle alone. The number of rounds grows with the logarithm of the longest chain.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+
+    def linked(near: DataFrame, larger: bool) -> DataFrame:
+        smallest = near.groupBy("handle").agg(F.least("handle", F.min("other")).alias("least"))
+        moved = near.where((F.col("other") > F.col("handle")) == F.lit(larger)).join(smallest, "handle").select("other", "least")
+        if not larger:
+            moved = moved.union(smallest)
+        return moved.toDF("handle", "other").where("handle != other").distinct()
+
+    up = pairs.select(F.col("b").alias("handle"), F.col("a").alias("other")).checkpoint()
+    before, now = None, ()
+    while now != before:
+        both = up.union(up.select("other", "handle"))
+        up = linked(linked(both, True), False).checkpoint()
+        before, now = now, up.agg(F.count(F.lit(1)), F.sum(F.xxhash64("handle", "other").cast("decimal(38,0)"))).first()
+    return up.toDF("handle", "circle").union(up.select("other", "other").distinct())
+
+
+def follow_circles(follows: DataFrame) -> DataFrame:
+    """``handle, circle, size, friends``: circles of people joined by chains of mutual follows.
+
+    A circle is named by its smallest handle. Handles that nobody follows back are left out.
+    """
+    ensure_checkpoint_dir(follows.sparkSession)
+    mutual = (follow_edges(follows).where("person != friend")
+              .groupBy(F.least("person", "friend").alias("a"), F.greatest("person", "friend").alias("b"))
+              .agg(F.count(F.lit(1)).alias("n")).where("n = 2").select("a", "b").checkpoint())
+    circles = joined_by_chains(mutual)
+    sizes = circles.groupBy("circle").agg(F.count(F.lit(1)).alias("size"))
+    friends = (mutual.select(F.col("a").alias("handle")).union(mutual.select("b"))
+               .groupBy("handle").agg(F.count(F.lit(1)).alias("friends")))
+    return circles.join(friends, "handle").join(sizes, "circle").select("handle", "circle", "size", "friends")
+
+
 # ----------------------------------------------------------- category tree
 
 
@@ -209,3 +249,7 @@ def run_follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_follow_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_influence(table(spark, data_dir, "follows"))
+
+
+def run_follow_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_circles(table(spark, data_dir, "follows"))

@@ -31,3 +31,11 @@ found AS (
 SELECT *, row_number() OVER (PARTITION BY person ORDER BY n DESC, suggestion) AS rank
 FROM found QUALIFY rank <= 10
 """
+
+FOLLOW_CIRCLES = f"""
+WITH RECURSIVE {_EDGES},
+f AS (SELECT a.person, a.friend FROM e a JOIN e b ON a.person = b.friend AND a.friend = b.person WHERE a.person <> a.friend),
+reached AS (SELECT person, friend AS other FROM f UNION SELECT r.person, f.friend FROM reached r JOIN f ON r.other = f.person)
+SELECT person AS handle, min(other) AS circle, count(*) AS size, (SELECT count(*) FROM f WHERE f.person = r.person) AS friends
+FROM reached r GROUP BY person
+"""

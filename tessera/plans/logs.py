@@ -9,7 +9,7 @@ address numbers (with their visit counts or byte sums) before that join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.addresses import ip_number, pad_ip, url_course, url_teacher
@@ -18,6 +18,7 @@ from tessera.operators.joins import disjoint_segments, join_range
 from tessera.operators.ranking import global_row_number, group_row_number, top_n_per_group
 from tessera.session import work_dir
 from tessera.sources.tables import table
+from tessera.streaming.lines import parse_records
 
 # Province reported for visits whose address is missing, malformed or in no range.
 UNKNOWN_PROVINCE = "未知"
@@ -126,6 +127,60 @@ def visitor_sessions(access: DataFrame, gap: str = "30 minutes") -> DataFrame:
                 F.count_distinct("url").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
 
 
+def visit_phones(access: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each visit with the phone last seen at its address in the traffic log, and when (``seen_ms``).
+
+    A line at the moment of the visit counts; of phones seen at one moment, the smaller is taken. Visits without a
+    valid address, or before the first line of theirs, have nulls. One address may stand for very many visits and
+    lines, so each hour of it is read by itself, and only the last phone of each is passed on to the hours that follow.
+    """
+    hour = F.expr("_ms div 3600000").alias("_hour")
+    visits = access.select("ts", "ip", "url", ip_number("ip").alias("_address"), F.unix_millis("ts").alias("_ms"))
+    seen = (parse_records(lines).where(~F.col("rejected"))
+            .select(ip_number("ip").alias("_address"), F.col("ts_ms").alias("_ms"), "phone").where("_address IS NOT NULL"))
+    events = visits.unionByName(seen, allowMissingColumns=True).select("*", hour)
+    line = F.when(F.col("phone").isNotNull(), F.struct("_ms", "phone"))
+    so_far = (Window.partitionBy("_address", "_hour").orderBy("_ms", F.col("phone").isNull(), F.col("phone").desc())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    in_hour = events.withColumn("_seen", F.last(line, True).over(so_far)).where("phone IS NULL").drop("phone")
+
+    earlier = Window.partitionBy("_address").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.min(F.when(F.col("phone").isNotNull(), F.struct((-F.col("_ms")).alias("_age"), "phone")))
+    hours = (events.where("_address IS NOT NULL").groupBy("_address", "_hour").agg(newest.alias("_newest"))
+             .select("_address", "_hour", F.last("_newest", True).over(earlier).alias("_before")))
+    return in_hour.join(hours, ["_address", "_hour"], "left").select(
+        "ts", "ip", "url", F.coalesce("_seen.phone", "_before.phone").alias("phone"),
+        F.coalesce("_seen._ms", -F.col("_before._age")).alias("seen_ms"))
+
+
+def site_outages(access: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Stretches of the whole log without a single success, with at least ``min_failures`` failed requests.
+
+    A request fails with status 500 or more. An outage is all failures between two successive successes; a failure at
+    the very moment of a success is in none. ``recovered`` is the success that ended it, null if none did.
+    The log is one sequence, so each minute is read by itself, and one row a minute tells the others its successes.
+    """
+    failed = F.col("status") >= 500
+    requests = access.select("ts", F.when(failed, F.col("ip")).alias("ip"), F.date_trunc("minute", "ts").alias("_minute"),
+                             F.when(~failed, F.col("ts")).alias("_success"))
+    minute = Window.partitionBy("_minute")
+    near = requests.select("*", F.max("_success").over(minute.orderBy("ts")).alias("_last"),
+                           F.min("_success").over(minute.orderBy(F.desc("ts"))).alias("_next")).where("_success IS NULL")
+
+    def beyond(column: str, order) -> Column:
+        return F.last(column, True).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    minutes = (requests.groupBy("_minute").agg(F.min("_success").alias("_first"), F.max("_success").alias("_final"))
+               .select("_minute", beyond("_final", F.asc("_minute")).alias("_before"), beyond("_first", F.desc("_minute")).alias("_after")))
+    failures = near.join(minutes, "_minute").select(
+        "ts", "ip", F.coalesce("_last", "_before").alias("_last"), F.coalesce("_next", "_after").alias("recovered"))
+    return (failures.where("_last IS NULL OR _last < ts").groupBy("_last", "recovered").agg(
+                F.min("ts").alias("outage_start"), F.max("ts").alias("outage_end"), F.count(F.lit(1)).alias("failures"),
+                F.count_distinct("ip").alias("visitors"))
+            .where(F.col("failures") >= min_failures)
+            .select("outage_start", "outage_end", "failures", "visitors", "recovered"))
+
+
 # ------------------------------------------------------------ traffic log
 
 _DIGITS = "^[0-9]+\\z"
@@ -262,3 +317,11 @@ def run_traffic_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_sessions(table(spark, data_dir, "access_log"))
+
+
+def run_visit_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visit_phones(table(spark, data_dir, "access_log"), table(spark, data_dir, "traffic_lines"))
+
+
+def run_site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_outages(table(spark, data_dir, "access_log"))

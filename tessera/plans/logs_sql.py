@@ -103,3 +103,25 @@ SELECT visitor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS vi
        count(DISTINCT url) AS pages, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM numbered GROUP BY visitor, session
 """
+
+VISIT_PHONES = f"""
+WITH f AS (SELECT string_split(line, chr(9)) AS f FROM traffic_lines),
+seen AS (
+  SELECT {_ip_number('f[4]')} AS address, TRY_CAST(f[1] AS BIGINT) AS ms, min(f[2]) AS phone FROM f
+  WHERE len(f) = 11 AND len(list_filter([f[1], f[7], f[8], f[9], f[10]], lambda x: regexp_full_match(x, '[0-9]+')
+                                                                   AND TRY_CAST(x AS BIGINT) IS NOT NULL)) = 5
+  GROUP BY ALL),
+visits AS (SELECT ts, ip, url, {_ip_number('ip')} AS address, epoch_ms(ts) AS ms FROM access_log)
+SELECT v.ts, v.ip, v.url, s.phone, s.ms AS seen_ms
+FROM visits v ASOF LEFT JOIN seen s ON v.address = s.address AND v.ms >= s.ms
+"""
+
+SITE_OUTAGES = """
+WITH moments AS (
+  SELECT ts, bool_or(status < 500) AS works FROM access_log GROUP BY ts),
+numbered AS (SELECT *, count(*) FILTER (works) OVER (ORDER BY ts) AS stretch FROM moments),
+ends AS (SELECT stretch - 1 AS stretch, ts AS recovered FROM numbered WHERE works)
+SELECT min(ts) AS outage_start, max(ts) AS outage_end, count(*) AS failures, count(DISTINCT ip) AS visitors, any_value(recovered) AS recovered
+FROM access_log JOIN numbered USING (ts) LEFT JOIN ends USING (stretch)
+WHERE NOT works GROUP BY stretch HAVING count(*) >= 3
+"""

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.functions.addresses import ip_number
+from tessera.functions.addresses import ip_number, url_course
 from tessera.functions.text import split_tokens
 from tessera.operators.joins import disjoint_segments, join_range
 from tessera.session import work_dir
@@ -33,6 +33,7 @@ from tessera.sources.tables import table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 UNKNOWN_PROVINCE = "未知"
+HOUR_MS = 3_600_000
 OFFSETS_PER_STATE = 1 << 20  # a backlog of one partition is spread over tasks by ranges of so many offsets
 
 
@@ -251,6 +252,27 @@ def province_visit_counts(records: DataFrame, ranges: DataFrame, out_path: str,
     return _run(writer, available_now)
 
 
+def hourly_visitors(records: DataFrame, out_path: str, checkpoint: str, topic: str = "access",
+                    available_now: bool = True):
+    """Running visits of each visitor to each course per hour, in checkpointed state.
+
+    A record counts in the hour of its own time, however late it comes. Each batch writes the counts that it changed;
+    :func:`hourly_totals` sums them up. Records without a time or URL are left out.
+    """
+    visits = decode_access(unique_records(records.where(F.col("topic") == topic))).where("event_ms IS NOT NULL AND url IS NOT NULL")
+    counts = (visits.groupBy((F.col("event_ms") - F.col("event_ms") % HOUR_MS).alias("hour_ms"), url_course("url").alias("course"), "ip")
+              .agg(F.count(F.lit(1)).alias("n")))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_per_batch(out_path)))
+    return _run(writer, available_now)
+
+
+def hourly_totals(counts: DataFrame) -> DataFrame:
+    """``hour_ms, course, visits, visitors`` from all counts that :func:`hourly_visitors` wrote; the highest is the newest."""
+    newest = counts.groupBy("hour_ms", "course", "ip").agg(F.max("n").alias("n"))
+    return newest.groupBy("hour_ms", "course").agg(F.sum("n").alias("visits"), F.count("ip").alias("visitors"))
+
+
 # ------------------------------------------------------ jobs over a folder
 # Each job streams the folder's topic_records file to the end, then returns
 # the sink's content as a batch DataFrame.
@@ -298,3 +320,9 @@ def run_province_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     province_visit_counts(_records(spark, data_dir), table(spark, data_dir, "ip_ranges"),
                           f"{base}/out", f"{base}/checkpoint")
     return latest_batch(spark, f"{base}/out")
+
+
+def run_hourly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_dir(spark, "hourly-visitors")
+    hourly_visitors(_records(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return hourly_totals(spark.read.parquet(f"{base}/out"))

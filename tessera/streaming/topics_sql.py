@@ -21,3 +21,13 @@ SELECT word, count(*) AS n FROM x GROUP BY word
 RESUMABLE_SINK = """
 SELECT DISTINCT topic, partition, "offset", key, value, ts FROM topic_records
 """
+
+HOURLY_VISITORS = """
+WITH a AS (SELECT DISTINCT ON (partition, "offset") value FROM topic_records WHERE topic = 'access'),
+v AS (SELECT CASE WHEN regexp_full_match(split_part(value, '|', 1), '[0-9]+') THEN TRY_CAST(split_part(value, '|', 1) AS BIGINT) END AS ms,
+             split_part(value, '|', 2) AS ip, regexp_extract(value, '^[^|]*[|][^|]*[|](.*)$', 1, 's') AS url
+      FROM a WHERE regexp_matches(value, '[|].*[|]', 's'))
+SELECT ms - ms % 3600000 AS hour_ms, split_part(string_split(url, '//')[-1], '.', 1) AS course, count(*) AS visits,
+       count(DISTINCT ip) AS visitors
+FROM v WHERE ms IS NOT NULL GROUP BY 1, 2
+"""

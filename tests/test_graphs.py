@@ -68,3 +68,17 @@ def test_follow_both_ways(spark):
     rows = [("a", "b,c"), ("b", "b, a"), ("a", "b"), ("c", "c"), ("d", "a"), ("e", None)]
     got = graphs.follow_both_ways(spark.createDataFrame(rows, "person string, friends string")).collect()
     assert sorted(r.handle for r in got) == ["a", "b"]
+
+
+def test_follow_circles(spark):
+    rows = [("a", "b"), ("b", "a,c, b"), ("c", "b"), ("d", "a"), ("y", "x,x"), ("x", "y"), ("z", "")]
+    got = {tuple(r) for r in graphs.follow_circles(spark.createDataFrame(rows, "person string, friends string")).collect()}
+    assert got == {("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("x", "x", 2, 1), ("y", "x", 2, 1)}
+    assert graphs.follow_circles(spark.createDataFrame(rows[3:4], "person string, friends string")).count() == 0
+
+
+def test_circle_of_a_long_chain_in_any_order(spark):
+    names = [f"{i * 37 % 101:03d}" for i in range(101)]
+    chain = [(a, b) for a, b in zip(names, names[1:])] + [(b, a) for a, b in zip(names, names[1:])]
+    got = graphs.follow_circles(spark.createDataFrame(chain, "person string, friends string")).collect()
+    assert {(r.handle, r.circle, r.size) for r in got} == {(n, "000", 101) for n in names}
