@@ -22,3 +22,8 @@ def tables(spark, scratch_dir):
 
 def test_batch_word_count(spark, tables):
     assert {(r.word, r.n) for r in topics.run_batch_word_count(spark, tables).collect()} == {("a", 3), ("b", 1), ("c", 1)}
+
+
+def test_offset_ledger(spark, tables):
+    got = {(r.topic, r.partition, r.from_offset, r.until_offset) for r in topics.run_offset_ledger(spark, tables).collect()}
+    assert got == {("wordlines", 0, 0, 2), ("access", 1, 4, 5)}
