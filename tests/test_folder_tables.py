@@ -27,3 +27,7 @@ def test_batch_word_count(spark, tables):
 def test_offset_ledger(spark, tables):
     got = {(r.topic, r.partition, r.from_offset, r.until_offset) for r in topics.run_offset_ledger(spark, tables).collect()}
     assert got == {("wordlines", 0, 0, 2), ("access", 1, 4, 5)}
+
+
+def test_province_visit_counts(spark, tables):
+    assert [tuple(r) for r in topics.run_province_visit_counts(spark, tables).collect()] == [("p", 1)]
