@@ -31,3 +31,7 @@ def test_offset_ledger(spark, tables):
 
 def test_province_visit_counts(spark, tables):
     assert [tuple(r) for r in topics.run_province_visit_counts(spark, tables).collect()] == [("p", 1)]
+
+
+def test_hourly_visitors(spark, tables):
+    assert [tuple(r) for r in topics.run_hourly_visitors(spark, tables).collect()] == [(0, "java", 1, 1)]
