@@ -35,3 +35,8 @@ def test_province_visit_counts(spark, tables):
 
 def test_hourly_visitors(spark, tables):
     assert [tuple(r) for r in topics.run_hourly_visitors(spark, tables).collect()] == [(0, "java", 1, 1)]
+
+
+def test_resumable_sink(spark, tables):
+    got = sorted((r.topic, r.offset) for r in topics.run_resumable_sink(spark, tables).collect())
+    assert got == [("access", 4), ("wordlines", 0), ("wordlines", 1)]
