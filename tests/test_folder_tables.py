@@ -40,3 +40,7 @@ def test_hourly_visitors(spark, tables):
 def test_resumable_sink(spark, tables):
     got = sorted((r.topic, r.offset) for r in topics.run_resumable_sink(spark, tables).collect())
     assert got == [("access", 4), ("wordlines", 0), ("wordlines", 1)]
+
+
+def test_running_word_count(spark, tables):
+    assert {tuple(r) for r in topics.run_running_word_count(spark, tables).collect()} == {("a", 3), ("b", 1), ("c", 1)}
