@@ -44,3 +44,8 @@ def test_resumable_sink(spark, tables):
 
 def test_running_word_count(spark, tables):
     assert {tuple(r) for r in topics.run_running_word_count(spark, tables).collect()} == {("a", 3), ("b", 1), ("c", 1)}
+
+
+def test_topic_decode(spark, tables):
+    got = [tuple(r) for r in topics.run_topic_decode(spark, tables).collect()]
+    assert got == [(1, 4, "k", 7, "10.0.0.1", "http://java.example.edu/t")]
