@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
+from tessera.sources.tables import files_within
 
 FIELDS = ["ts_ms", "phone", "device", "ip", "host", "category", "up_packets", "down_packets", "upload", "download", "status"]
 NUMBERS = {"ts_ms", "up_packets", "down_packets", "upload", "download"}
@@ -15,8 +16,8 @@ TRAFFIC_SCHEMA = ", ".join(f"{f} {'bigint' if f in NUMBERS else 'string'}" for f
 
 
 def file_lines(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Text lines (column ``line``) read as a stream from the Parquet files of ``folder``."""
-    return spark.readStream.schema("line string").option("pathGlobFilter", file_glob).parquet(folder)
+    """Text lines (column ``line``) read as a stream from the Parquet files of ``folder``, or from folders of files in it."""
+    return spark.readStream.schema("line string").parquet(files_within(folder, file_glob))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

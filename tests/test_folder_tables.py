@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tessera.streaming import topics
+from tessera.streaming import lines, topics
 from tests.test_streaming import write_batch
 
 
@@ -49,3 +49,10 @@ def test_running_word_count(spark, tables):
 def test_topic_decode(spark, tables):
     got = [tuple(r) for r in topics.run_topic_decode(spark, tables).collect()]
     assert got == [(1, 4, "k", 7, "10.0.0.1", "http://java.example.edu/t")]
+
+
+def test_traffic_ingest(spark, scratch_dir):
+    line = "5\tp\t\t1.2.3.4\th\t\t1\t2\t3\t4\t"
+    spark.createDataFrame([(line,), (line,)], "line string").repartition(2).write.parquet(f"{scratch_dir}/traffic_lines.parquet")
+    got = [tuple(r) for r in lines.run_traffic_ingest(spark, scratch_dir).collect()]
+    assert got == [(5, "p", "", "1.2.3.4", "h", "", 1, 2, 3, 4, "")] * 2
