@@ -11,6 +11,8 @@ from tessera.operators.ranking import top_n_per_group
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import table
 
+LINKS_PER_TASK = 200_000  # of the follow graph, in each round of scoring
+
 # ------------------------------------------------------------ follow graph
 
 
@@ -70,29 +72,36 @@ def follow_influence(follows: DataFrame, damping: float = 0.85, tolerance: float
     """``handle, followers, score``: PageRank over all persons and followed handles; scores sum to 1.
 
     Those who follow nobody share their score among all. Rounds go on until the scores change by
-    less than ``tolerance`` in all. Only sums come to the driver.
+    less than ``tolerance`` in all. Handles are numbered, and whom each follows stays where it is: a round
+    moves only numbers and scores. Only sums come to the driver.
     """
     ensure_checkpoint_dir(follows.sparkSession)
-    edges = follow_edges(follows).where(F.col("person") != F.col("friend"))
-    follow_counts = edges.groupBy("person").agg(F.count(F.lit(1)).alias("follows"))
-    links = edges.join(follow_counts, "person").checkpoint()
-    followers = links.groupBy("friend").agg(F.count(F.lit(1)).alias("followers"))
-    handles = (follows.select(F.col("person").alias("handle")).union(links.select("friend")).distinct()
-               .join(followers, F.col("handle") == F.col("friend"), "left")
-               .select("handle", F.coalesce("followers", F.lit(0)).alias("followers")).checkpoint())
-    n = max(1, handles.count())
-    scores, change = handles.withColumn("score", F.lit(1.0 / n)), 1.0
+    edges = follow_edges(follows).where(F.col("person") != F.col("friend")).persist()
+    handles = (follows.select(F.col("person").alias("handle"), F.lit(0).alias("n")).union(edges.select("friend", F.lit(1)))
+               .groupBy("handle").agg(F.sum("n").alias("followers"))
+               .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    n, n_links = handles.agg(F.count(F.lit(1)), F.coalesce(F.sum("followers"), F.lit(0))).first()
+    n = max(1, n)
+    friends = (edges.join(handles.select(F.col("handle").alias("friend"), "id"), "friend")
+               .groupBy("person").agg(F.collect_list("id").alias("friends")))
+    links = (handles.join(friends, F.col("handle") == F.col("person"), "left")
+             .select("id", F.coalesce("friends", F.array().cast("array<bigint>")).alias("friends"))
+             .repartition(1 + (n + n_links) // LINKS_PER_TASK, "id").persist())
+    # Each handle sends a share of its score to all whom it follows, and the score itself to its own row.
+    shares = F.transform("friends", lambda f: F.struct(
+        f.alias("id"), (F.col("score") / F.size("friends")).alias("received"), F.lit(0.0).alias("before")))
+    own = F.array(F.struct("id", F.lit(0.0).alias("received"), F.col("score").alias("before")))
+    scores, change = handles.select("id", F.lit(1.0 / n).alias("score")), 1.0
     while change > tolerance:
-        received = (links.join(scores, links.person == scores.handle).groupBy("friend")
-                    .agg(F.sum(F.col("score") / F.col("follows")).alias("received")))
-        moved = (scores.join(received, F.col("handle") == F.col("friend"), "left")
-                 .select("handle", "followers", F.col("score").alias("before"),
-                         F.coalesce("received", F.lit(0.0)).alias("received")).checkpoint())
+        moved = (links.join(scores.hint("shuffle_hash"), "id").select(F.inline(F.concat(shares, own)))
+                 .groupBy("id").agg(F.sum("received").alias("received"), F.sum("before").alias("before")).checkpoint())
         kept_back = 1.0 - (moved.agg(F.sum("received")).first()[0] or 0.0)
         after = moved.withColumn("score", (1 - damping) / n + damping * (F.col("received") + kept_back / n))
         change = after.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
-        scores = after.select("handle", "followers", "score")
-    return scores
+        scores = after.select("id", "score")
+    links.unpersist()
+    edges.unpersist()
+    return handles.join(scores, "id").select("handle", "followers", "score")
 
 
 def joined_by_chains(pairs: DataFrame) -> DataFrame:

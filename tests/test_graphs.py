@@ -1,3 +1,5 @@
+import os
+
 from tessera.plans import graphs
 
 TREE = "id bigint, parent_id bigint, name string"
@@ -64,6 +66,17 @@ def test_follow_influence_solves_its_equations(spark):
     assert graphs.follow_influence(follows.limit(0)).count() == 0
 
 
+def test_rounds_of_follow_influence_do_not_move_names(spark):
+    graphs.ensure_checkpoint_dir(spark)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    names = [f"{i}" * 20_000 for i in range(10, 30)]
+    follows = spark.createDataFrame([(a, b) for a, b in zip(names, names[1:])], "person string, friends string")
+    before = size()
+    assert graphs.follow_influence(follows).count() == len(names)
+    assert size() - before < 3 * sum(map(len, names))
+
+
 def test_follow_both_ways(spark):
     rows = [("a", "b,c"), ("b", "b, a"), ("a", "b"), ("c", "c"), ("d", "a"), ("e", None)]
     got = graphs.follow_both_ways(spark.createDataFrame(rows, "person string, friends string")).collect()
