@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tessera.operators.joins import join_pairs
 from tessera.plans import movies
 from tessera.plans import movies_sql as q
 from tests.oracle import assert_same
@@ -68,3 +69,15 @@ def test_also_liked_equals_brute_force(spark):
     titles = spark.createDataFrame([(m, f"T{m}") for m in range(1, 12)], "movie_id long, title string")
     got = movies.also_liked(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long"), titles, k=3).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 12
+
+
+def test_also_liked_builds_few_pairs_for_a_user_who_likes_everything(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(movies, "join_pairs", lambda *a, **b: built.append(join_pairs(*a, **b)) or built[-1])
+    rows = [(0, m, 5.0) for m in range(200)] + [(u, m, 5.0) for u in (1, 2) for m in (3, 4)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    titles = spark.createDataFrame([], "movie_id long, title string")
+    got = movies.also_liked(ratings, titles, min_common=2).select("movie_id", "similar_id", "common", "similarity").collect()
+    assert sorted(map(tuple, got)) == [(3, 4, 3, 1.0), (4, 3, 3, 1.0)]
+    assert built[0].count() == 2
+    assert movies.also_liked(ratings, titles, min_common=1, k=1).count() == 200

@@ -7,7 +7,7 @@ from tessera.functions.catalog import salary_bound, title_year
 from tessera.functions.text import split_tokens
 from tessera.operators import relational, sampling
 from tessera.operators.aggregates import geometric_mean, register_geometric_mean
-from tessera.operators.joins import disjoint_segments, join_range
+from tessera.operators.joins import disjoint_segments, join_pairs, join_range
 from tessera.operators.ranking import global_row_number, group_row_number
 
 
@@ -109,3 +109,11 @@ def test_distinct_samples_are_exact_repeatable_and_even(spark):
     one = sorted(r.id for r in sampling.sample_distinct(df, 12, 5, ["id"], ["band"]).collect())
     again = sorted(r.id for r in sampling.sample_distinct(df.repartition(7), 12, 5, ["id"], ["band"]).collect())
     assert one == again and len(set(one)) == 22 and one[12:] == list(range(30, 40))
+
+
+def test_passive_items_pair_only_with_others(spark):
+    rows = [("g", i, i % 4 > 0) for i in range(12)] + [("h", 1, False), ("h", 2, False), ("k", 1, True), ("k", 2, True)]
+    df = spark.createDataFrame(rows, "g string, i int, quiet boolean")
+    quiet = {(g, i): q for g, i, q in rows}
+    want = sorted((g, a, b) for g, a in quiet for h, b in quiet if g == h and a < b and not (quiet[g, a] and quiet[g, b]))
+    assert sorted(map(tuple, join_pairs(df, "g", "i", chunk=2, passive="quiet").collect())) == want
