@@ -28,6 +28,7 @@ def _byte_characters() -> dict[int, int]:
 
 
 BYTE_CHARACTERS = _byte_characters()
+SPACE_BYTE = chr(BYTE_CHARACTERS[ord(" ")])
 
 
 class Known(dict):
@@ -70,25 +71,30 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer
         self.by_unit = (isinstance(split, pre_tokenizers.ByteLevel) and not split.add_prefix_space
                         and self.tokenizer.normalizer is None)
+        if self.by_unit and hasattr(self.model, "_resize_cache"):
+            self.model._resize_cache(0)  # each word comes to the model once, so its own cache only takes time
         self.units = Known(self._unit)
         self.after_space = Known(self._piece)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _word(self, word: str, before: str = "") -> bytes:
+        """The ids of a word of letters alone, which the vocabulary's model takes as it is; ``before`` is already written in bytes."""
+        written = before + (word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+
     def _unit(self, unit: str) -> bytes:
-        if unit.removeprefix(" ").isalpha():  # one word, which the vocabulary's model takes as it is
-            written = unit.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-        return self._whole(unit)
+        if unit.isalpha():
+            return self._word(unit)
+        return self._word(unit[1:], SPACE_BYTE) if unit[0] == " " and unit[1:].isalpha() else self._whole(unit)
 
     def _piece(self, piece: str) -> bytes:
-        text = " " + piece
         if piece.isalpha():
-            return self._unit(text)
+            return self._word(piece, SPACE_BYTE)
         if piece[-1:] in CLOSING and piece[:-1].isalpha():
             return self.after_space[piece[:-1]] + self.units[piece[-1]]
-        first, *rest = UNITS.findall(text)
+        first, *rest = UNITS.findall(" " + piece)
         known = self.after_space[first[1:]] if first[1:].isalpha() else self.units[first]  # words are kept without their space
         return known + self.units.join(rest)
 
