@@ -20,7 +20,7 @@ from tessera.llm.storage import stored
 from tessera.llm.tokens import slices
 
 SPAN = 50
-HASHED_BYTES = 4 << 20  # hashed at once
+HASHED_BYTES = 1 << 18  # hashed at once, so that all numbers about them stay in the processor's cache
 PARSED_BYTES = 48 << 20  # parsed at once; each such part of the corpus sends a phrase at most once
 SORTED_BYTES = 2 << 20  # dictionary text sorted at once
 LONGEST = 32  # starts in a phrase
@@ -62,27 +62,37 @@ def _windows(words: np.ndarray, size: int, width: int, seed: int) -> np.ndarray:
     Windows whose smallest four bytes, by hash, stand in the middle come first, then those that have them at an end.
     Such windows lie evenly apart, so that the smallest hash changes more rarely and phrases are longer.
     """
-    fours = _mixed([words[:size + width - 4] & LOW], seed + 2)
+    fours = (words[:size + width - 4].astype(np.uint32) ^ np.uint32(seed)) * np.uint32(0x9E3779B1)
+    fours ^= fours >> np.uint32(15)
     least, last = _least(fours, width - 3), width - 4
     middle = least == fours[last // 2:last // 2 + size]
     end = (least == fours[:size]) | (least == fours[last:])
-    rank = np.where(middle, 0, np.where(end, 1, 2)).astype(np.uint64)
-    return _mixed((words[i:i + size] for i in range(0, width, 8)), seed) >> np.uint64(2) | rank << np.uint64(62)
+    eights = _mixed([words[:size + width - 8]], seed)
+    out = eights[:size].copy()
+    for i in range(8, width, 8):
+        out *= MIX[0]
+        out += eights[i:i + size]
+    out >>= np.uint64(2)
+    out |= np.array([2 << 62 & (1 << 64) - 1, 1 << 62, 0, 0], np.uint64)[end + 2 * middle.view(np.uint8)]
+    return out
 
 
-def phrases(texts: list[bytes], span: int, seed: int = 0) -> tuple[np.ndarray, ...]:
+def phrases(texts: list[bytes], span: int, share: float = 0.5, seed: int = 0) -> tuple[np.ndarray, ...]:
     """Phrases of the texts: text, first start, number of starts, hash of the trigger, hash of the phrase.
 
-    A start is a place where a string of ``span`` bytes begins; each belongs to one phrase.
+    A start is a place where a string of ``span`` bytes begins; each belongs to one phrase. A trigger takes up to
+    ``share`` of the string, in steps of eight bytes.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     words = _words(b"".join(texts) + bytes(span + 8))
-    size, trigger = int(ends[-1]), max(8, span // 16 * 8)
+    size, trigger = int(ends[-1]), max(8, int(span * share) // 8 * 8)
     reach = span - trigger + 1
     least = _least(_windows(words, size, trigger, seed), reach)  # of all windows within a string
-    borders = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, ends - sizes,
-                                        np.maximum(ends - span + 1, ends - sizes)]))
+    border = np.zeros(size + 1, bool)
+    border[1:len(least)] = least[1:] != least[:-1]
+    border[ends - sizes] = border[np.maximum(ends - span + 1, ends - sizes)] = border[size] = True
+    borders = np.flatnonzero(border)
     text = np.searchsorted(ends, borders, side="right")
     first, stop, text = borders[:-1], borders[1:], text[:-1]
     whole = first + span <= ends[np.minimum(text, len(ends) - 1)]
@@ -104,18 +114,23 @@ def runs(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray,
     return first, np.add.reduceat(n, first) if len(first) else n
 
 
-def ranks(data: bytes, starts: np.ndarray, span: int) -> np.ndarray:
-    """The rank of the suffix of ``data`` at each of ``starts`` by its first ``span`` bytes; equal strings have one rank.
+def repeated(data: bytes, starts: np.ndarray, group: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``starts`` have a string of ``span`` bytes that another start of their group has, and the string's rank.
 
-    Ranks by eight bytes are doubled to 16, 32 and so on, until they cover the span.
+    The suffixes of ``data`` at the starts are sorted by group, then by a few bytes after the other. A suffix that is
+    alone with its first bytes is in its final place and takes no part in later sorts. Groups are numbers below that of starts.
     """
-    rank = np.unique(_words(data + bytes(span + 8), ">u8"), return_inverse=True)[1].astype(np.uint64)
-    width = 8
-    while width < span:
-        step = min(width, span - width)
-        rank = np.unique(rank[:-step] * np.uint64(len(rank)) + rank[step:], return_inverse=True)[1].astype(np.uint64)
-        width += step
-    return rank[starts]
+    words = np.ndarray(len(data) + 1, ">u8", data + bytes(8), 0, (1,))
+    left, rank, at = np.arange(len(starts)), group.astype(np.uint64), 0
+    while at < span:
+        n = min(8 - (len(starts).bit_length() + 7) // 8, span - at)  # bytes that fit into one number beside the rank
+        key = rank << np.uint64(8 * n) | words[starts[left] + at].astype(np.uint64) >> np.uint64(64 - 8 * n)
+        order = np.argsort(key)
+        same = np.zeros(len(key) + 1, bool)
+        same[1:-1] = key[order[1:]] == key[order[:-1]]
+        again = same[1:] | same[:-1]
+        left, rank, at = left[order[again]], np.cumsum(~same[:-1])[again].astype(np.uint64) - np.uint64(1), at + n
+    return left, rank
 
 
 def _copies(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -137,8 +152,13 @@ def _parse(docs: DataFrame, span: int) -> DataFrame:
     """
     def sent(held: list[tuple]):
         trigger, phrase, doc, place, n = (np.concatenate(c) for c in zip(*held))
-        by_phrase, by_trigger = (np.unique(c, return_inverse=True)[1] for c in (phrase, trigger))
-        copy = _copies(by_phrase * len(doc) + by_trigger, doc)
+        order = np.argsort(phrase)
+        same = np.zeros(len(order) + 1, bool)
+        same[1:-1] = phrase[order[1:]] == phrase[order[:-1]]
+        again = order[same[1:] | same[:-1]]
+        by_phrase, by_trigger = (np.unique(c[again], return_inverse=True)[1] for c in (phrase, trigger))
+        copy = np.zeros(len(doc), bool)
+        copy[again] = _copies(by_phrase * len(doc) + by_trigger, doc[again])
         known = np.flatnonzero(copy)
         first, length = runs(_mixed([doc[known].view(np.uint64), place[known].view(np.uint64) & LOW]), place[known] >> 32, n[known])
         known = known[first]
@@ -200,7 +220,7 @@ def _grouped(spans: DataFrame, *more: str) -> DataFrame:
 
 
 def _dictionary(docs: DataFrame, span: int) -> DataFrame:
-    """The text of the given spans of packed texts, cut again by the smallest of other hashes, so that a very common trigger is split."""
+    """The text of the given spans of packed texts, cut again by longer triggers, so that a very common one is split."""
     def cut(batches):
         packer = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -211,7 +231,7 @@ def _dictionary(docs: DataFrame, span: int) -> DataFrame:
                     for s in spans:
                         texts.append(text[s["start"]:s["start"] + s["n"] + span - 1])
                         rows.append((doc, s["start"] << 32 | tie, s["trigger"]))
-                text, start, n, other, _ = phrases(texts, span, seed=1)
+                text, start, n, other, _ = phrases(texts, span, 2 / 3, seed=1)
                 doc, place, trigger = np.array(rows, np.int64).T
                 yield pa.record_batch({
                     "trigger": _mixed([trigger[text].view(np.uint64), other]).view(np.int64), "doc": doc[text],
@@ -223,30 +243,34 @@ def _dictionary(docs: DataFrame, span: int) -> DataFrame:
 
 def _shared(dictionary: DataFrame, span: int) -> DataFrame:
     """``doc, place, n``: the spans of starts whose string an earlier document has under the same trigger."""
-    def shared(rows: list[tuple]):
-        texts = [r[3] for r in rows]
-        doc, place = (np.array(c, np.int64) for c in list(zip(*rows))[1:3])
-        starts_in = np.array([len(t) - span + 1 for t in texts])
-        row = np.repeat(np.arange(len(texts)), starts_in)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(starts_in) - starts_in, starts_in)
-        begin = np.cumsum([0] + [len(t) for t in texts])
-        later = np.flatnonzero(_copies(ranks(b"".join(texts), begin[row] + within, span), doc[row]))
+    def shared(batches: list[pa.RecordBatch]):
+        trigger, doc, place = (np.concatenate([b.column(i).to_numpy() for b in batches]) for i in range(3))
+        text = pa.concat_arrays([b.column(3) for b in batches]).cast(pa.large_binary())
+        begin = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
+        new = np.concatenate([[True], trigger[1:] != trigger[:-1], [True]])
+        rows = np.flatnonzero(~(new[1:] & new[:-1]))  # a phrase alone with its trigger shares nothing
+        n = begin[rows + 1] - begin[rows] - span + 1
+        row = np.repeat(rows, n)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        again, rank = repeated(text.buffers()[2].to_pybytes(), begin[row] + within, np.repeat(np.cumsum(new[rows]) - 1, n), span)
+        later = np.sort(again[_copies(rank, doc[row[again]])])
         first, n = runs(row[later], within[later], np.ones(len(later), np.int64))
         row, within = row[later[first]], within[later[first]]
         return pa.record_batch({"doc": doc[row], "place": place[row] + (within << 32), "n": n.astype(np.int32)})
 
     def each(batches):
-        rows, size = [], 0
+        held, size = [], 0
         for batch in batches:
-            for part in slices(batch, 5000):
-                for row in zip(*(c.to_pylist() for c in part.columns)):
-                    if size >= SORTED_BYTES and row[0] != rows[-1][0]:
-                        yield shared(rows)
-                        rows, size = [], 0
-                    rows.append(row)
-                    size += len(row[3])
-        if rows:
-            yield shared(rows)
+            trigger = batch.column(0).to_numpy()
+            last = int(np.searchsorted(trigger, trigger[-1:]).sum())  # the last trigger may go on in the next batch
+            if size >= SORTED_BYTES and len(trigger) and (last or trigger[0] != held[-1].column(0)[-1].as_py()):
+                yield shared([*held, batch.slice(0, last)])
+                held, size, batch = [], 0, batch.slice(last)
+            if batch.num_rows:
+                held.append(batch)
+                size += batch.nbytes
+        if held:
+            yield shared(held)
 
     return (dictionary.repartition("trigger").sortWithinPartitions("trigger")
             .mapInArrow(each, "doc long, place long, n int"))

@@ -54,6 +54,21 @@ def test_parts_of_the_corpus_and_dictionary_do_not_change_the_result(spark, rows
     assert sorted((-(1 << 63) if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in got) == by_brute_force(rows, 50)
 
 
+@pytest.mark.parametrize("span", [8, 20, 50])
+def test_only_strings_that_stand_again_in_their_group_are_ranked(span):
+    rnd = random.Random(2)
+    passages = ["".join(rnd.choice("ab") for _ in range(70)).encode() for _ in range(3)]  # made up
+    data = b"".join(rnd.choice(passages)[rnd.randint(0, 9):] + bytes([rnd.randint(97, 122)]) for _ in range(40))
+    starts = np.arange(len(data) - span + 1)
+    group = starts // 300
+    strings = [(int(g), data[s:s + span]) for s, g in zip(starts, group)]
+    again = sorted(s for s in strings if strings.count(s) > 1)
+    left, rank = repeated_text.repeated(data, starts, group, span)
+    assert 0 < len(again) < len(strings)
+    assert [strings[i] for i in left[np.argsort(rank, kind="stable")]] == again
+    assert len(set(rank.tolist())) == len(set(again))
+
+
 def test_removed_runs_and_empty_table(spark):
     line = "this line of more than fifty bytes stands in both documents"
     docs = spark.createDataFrame([(1, line, 0, "", 0), (2, f"New: {line}!", 0, "", 0)], SCHEMA)
